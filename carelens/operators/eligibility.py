@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carelens.functions.dates import month_start, parse_iso_date, whole_years
 from carelens.functions.refdata import ELIGIBILITY_FIELDS, REPORT_DATE
 from carelens.functions.text import flag, is_blank, pad_zip_staged
+from carelens.session import checkpoint_root
 
 STAGED_COLUMNS = [
     "source_file", "line_no", "member_id", "first_name", "last_name",
@@ -326,9 +327,16 @@ def enrollment_chains(
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("mult"))
     )
+    # each level is checkpointed to the shared checkpoint folder: the loop
+    # stops at the first empty level and later levels do not re-plan the
+    # earlier ones
+    checkpoint_root(staged.sparkSession)
+    level = level.checkpoint()
     levels = [level]
     targets = rows.filter(F.col("effective_date").isNotNull()).alias("m")
     for _ in range(max_depth - 1):
+        if level.isEmpty():
+            break
         e = level.filter(F.col("rn") < max_depth).alias("e")
         level = (
             e.join(
@@ -346,6 +354,7 @@ def enrollment_chains(
             )
             .groupBy(*keys)
             .agg(F.sum("mult").alias("mult"))
+            .checkpoint()
         )
         levels.append(level)
     chain = levels[0]

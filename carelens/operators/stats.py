@@ -4,10 +4,12 @@ Spark's exact ``percentile`` aggregate keeps every distinct value of the
 column in one final buffer, which does not survive very large inputs.
 ``exact_quantiles`` finds the needed order statistics by narrowing: each
 round computes pivots with ``approx_percentile`` over the values still in
-play and counts values below and at each pivot in a single aggregation,
-then keeps only the interval that holds the wanted rank.  Once at most
-``collect_limit`` values remain, those are fetched and the rank is read
-directly.  Only counts, pivots and that bounded remainder reach the driver.
+play for every wanted rank, counts values below and at each pivot in a
+single aggregation, and keeps only the interval that holds each rank.
+Once at most ``collect_limit`` values remain in a rank's interval, those
+values are fetched and the rank is read directly.  Every round is one or
+two aggregations over the data for all ranks together; only counts,
+pivots and the bounded remainders reach the driver.
 """
 
 from __future__ import annotations
@@ -27,66 +29,91 @@ def _in_range(v: Column, lo: float | None, hi: float | None) -> Column:
     return cond
 
 
-def kth_smallest(
+def kth_smallest_many(
     df: DataFrame,
     column: str,
-    k: int,
-    collect_limit: int = 100_000,
+    ranks: list[int],
+    collect_limit: int = 200_000,
     pivots: int = 64,
-) -> float:
-    """The value at 0-based rank ``k`` among the non-null values of ``column``."""
-    v = F.col(column).cast("double")
-    values = df.select(v.alias("v"))
-    lo: float | None = None
-    hi: float | None = None
-    below = 0  # values <= lo, i.e. ranks already passed
-    while True:
-        window = values.filter(_in_range(F.col("v"), lo, hi))
-        n = window.count()
-        if n <= collect_limit:
-            rows = sorted(r[0] for r in window.collect())
-            return rows[k - below]
+) -> dict[int, float]:
+    """Values at the given 0-based ranks among the non-null values of ``column``."""
+    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    v = F.col("v")
+    # per rank: (lo, hi, values at or below lo) -- the open interval still in play
+    state: dict[int, tuple[float | None, float | None, int]] = {k: (None, None, 0) for k in set(ranks)}
+    answers: dict[int, float] = {}
+    while state:
+        keys = sorted(state)
+        sizes = values.agg(
+            *[F.count_if(_in_range(v, state[k][0], state[k][1])).alias(f"n{i}") for i, k in enumerate(keys)]
+        ).first()
+        small = [k for i, k in enumerate(keys) if sizes[f"n{i}"] <= collect_limit]
+        large = [k for k in keys if k not in small]
+        if small:
+            windows = F.lit(False)
+            for k in small:
+                windows = windows | _in_range(v, state[k][0], state[k][1])
+            fetched = sorted(r[0] for r in values.filter(windows).collect())
+            for k in small:
+                lo, hi, below = state.pop(k)
+                inside = [x for x in fetched if (lo is None or x > lo) and (hi is None or x < hi)]
+                answers[k] = inside[k - below]
+        if not large:
+            break
         probs = [(i + 1) / (pivots + 1) for i in range(pivots)]
-        cuts = window.agg(F.approx_percentile("v", probs, 10_000)).first()[0]
-        cuts = sorted(set(cuts))
+        cut_rows = values.agg(
+            *[
+                F.approx_percentile(F.when(_in_range(v, state[k][0], state[k][1]), v), probs, 10_000).alias(f"c{i}")
+                for i, k in enumerate(large)
+            ]
+        ).first()
+        cuts = {k: sorted(set(cut_rows[f"c{i}"])) for i, k in enumerate(large)}
         aggs = []
-        for i, c in enumerate(cuts):
-            aggs.append(F.count_if(F.col("v") < F.lit(c)).alias(f"lt{i}"))
-            aggs.append(F.count_if(F.col("v") <= F.lit(c)).alias(f"le{i}"))
-        counts = window.agg(*aggs).first()
-        target = k - below
-        new_lo, new_hi, passed = lo, hi, 0
-        for i, c in enumerate(cuts):
-            lt, le = counts[f"lt{i}"], counts[f"le{i}"]
-            if lt <= target < le:
-                return float(c)
-            if target < lt:
-                new_hi = c
-                break
-            new_lo, passed = c, le
-        lo, hi, below = new_lo, new_hi, below + passed
+        for i, k in enumerate(large):
+            window = _in_range(v, state[k][0], state[k][1])
+            for j, c in enumerate(cuts[k]):
+                aggs.append(F.count_if(window & (v < F.lit(c))).alias(f"lt_{i}_{j}"))
+                aggs.append(F.count_if(window & (v <= F.lit(c))).alias(f"le_{i}_{j}"))
+        counts = values.agg(*aggs).first()
+        for i, k in enumerate(large):
+            lo, hi, below = state[k]
+            target = k - below
+            new_lo, new_hi, passed = lo, hi, 0
+            found = None
+            for j, c in enumerate(cuts[k]):
+                lt, le = counts[f"lt_{i}_{j}"], counts[f"le_{i}_{j}"]
+                if lt <= target < le:
+                    found = float(c)
+                    break
+                if target < lt:
+                    new_hi = c
+                    break
+                new_lo, passed = c, le
+            if found is not None:
+                answers[k] = found
+                del state[k]
+            else:
+                state[k] = (new_lo, new_hi, below + passed)
+    return answers
+
+
+def kth_smallest(df: DataFrame, column: str, k: int, collect_limit: int = 200_000, pivots: int = 64) -> float:
+    """The value at 0-based rank ``k`` among the non-null values of ``column``."""
+    return kth_smallest_many(df, column, [k], collect_limit, pivots)[k]
 
 
 def exact_quantiles(
-    df: DataFrame, column: str, probs: list[float], collect_limit: int = 100_000
+    df: DataFrame, column: str, probs: list[float], collect_limit: int = 200_000
 ) -> list[float | None]:
     """Linear-interpolated quantiles (position p * (n - 1) in sorted order)."""
-    present = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    n = present.count()
+    n = df.filter(F.col(column).isNotNull()).count()
     if n == 0:
         return [None for _ in probs]
-    cache: dict[int, float] = {}
-    if n <= collect_limit:
-        ordered = sorted(r[0] for r in present.collect())
-        cache = dict(enumerate(ordered))
-    out = []
+    spots = []
     for p in probs:
         h = p * (n - 1)
         lo_rank = math.floor(h)
-        hi_rank = min(lo_rank + 1, n - 1)
-        for r in (lo_rank, hi_rank):
-            if r not in cache:
-                cache[r] = kth_smallest(present, "v", r, collect_limit)
-        a, b = cache[lo_rank], cache[hi_rank]
-        out.append(a + (h - lo_rank) * (b - a))
-    return out
+        spots.append((h, lo_rank, min(lo_rank + 1, n - 1)))
+    wanted = sorted({r for _, a, b in spots for r in (a, b)})
+    at = kth_smallest_many(df, column, wanted, collect_limit)
+    return [at[a] + (h - a) * (at[b] - at[a]) for h, a, b in spots]

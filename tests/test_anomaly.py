@@ -11,7 +11,7 @@ from carelens.plans import anomaly as jobs
 from carelens.plans.common import table
 
 
-@pytest.mark.parametrize("limit", [10, 100_000])
+@pytest.mark.parametrize("limit", [10, 200_000])
 def test_exact_quantiles_match_numpy_linear(spark, limit):
     rng = np.random.default_rng(7)
     values = [float(v) for v in rng.lognormal(5, 2, 700).round(2)] + [0.0] * 300 + [None] * 50 + [12.5] * 40
