@@ -156,23 +156,27 @@ def roster_fields(current: DataFrame, as_of: date, age: Column) -> DataFrame:
     )
 
 
-def latest_row_per_member(staged: DataFrame, as_of: date) -> DataFrame:
+def latest_row_per_member(
+    staged: DataFrame, as_of: date, columns: list[str] | None = None
+) -> DataFrame:
     """Pick each member's current staged row with one partial aggregation.
 
     The chosen row has the latest effective date (nulls last), then the
-    latest load time, then the highest line number.  ``max`` over a struct
+    latest load time, then the highest line number, then the last file name.  ``max`` over a struct
     whose leading fields are the ordering is evaluated map-side first, so a
     member with many rows does not concentrate work in one task.  The
     aggregation also records whether any of the member's rows yields a
-    member month.
+    member month.  ``columns`` limits the carried columns, so a job that
+    needs only a few roster attributes reads only those from storage.
     """
-    payload = [c for c in STAGED_COLUMNS if c != "member_id"]
+    payload = [c for c in (columns or STAGED_COLUMNS) if c != "member_id"]
     best = F.max(
         F.struct(
             F.col("coverage_effective_date").isNotNull().alias("_has_eff"),
             F.col("coverage_effective_date").alias("_eff"),
             F.col("loaded_at").alias("_loaded"),
             F.col("line_no").alias("_line"),
+            F.col("source_file").alias("_file"),
             *[F.col(c) for c in payload],
         )
     )
@@ -193,6 +197,11 @@ def member_roster(staged_with_load: DataFrame, as_of: date = REPORT_DATE) -> Dat
     return roster_fields(current, as_of, age)
 
 
+def member_attributes(staged_with_load: DataFrame, as_of: date, columns: list[str]) -> DataFrame:
+    """Selected staged columns of each member's current roster row."""
+    return latest_row_per_member(staged_with_load, as_of, columns).select("member_id", *columns)
+
+
 def clean_zip(c: Column) -> Column:
     """Whole-number zip text written with at least 5 digits, else ''."""
     t = F.trim(c)

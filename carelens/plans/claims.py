@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.functions.refdata import REPORT_DATE
 from carelens.operators import claims as ops
 from carelens.operators import eligibility as elig
-from carelens.plans.common import roster, staged, table
+from carelens.plans.common import member_attributes, staged, table
+
+PLAN_COLUMNS = ["plan_type", "metal_level", "state"]
 
 
 def running_claims(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -22,7 +24,7 @@ def member_risk_hcc(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAT
     return ops.member_risk_hcc(
         table(spark, data_dir, "medical_claims"),
         table(spark, data_dir, "claim_diagnoses"),
-        roster(spark, data_dir, as_of),
+        member_attributes(spark, data_dir, as_of, ["date_of_birth"]),
         as_of,
     )
 
@@ -30,21 +32,27 @@ def member_risk_hcc(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAT
 def pmpm_trend(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Per-member-per-month cost by claim month, plan type and metal level."""
     return ops.pmpm_trend(
-        table(spark, data_dir, "medical_claims"), roster(spark, data_dir, as_of), as_of
+        table(spark, data_dir, "medical_claims"),
+        member_attributes(spark, data_dir, as_of, PLAN_COLUMNS),
+        as_of,
     )
 
 
 def pmpm_trend_approx(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Per-member-per-month trend with sketch-based member counts."""
     return ops.pmpm_trend_approx(
-        table(spark, data_dir, "medical_claims"), roster(spark, data_dir, as_of), as_of
+        table(spark, data_dir, "medical_claims"),
+        member_attributes(spark, data_dir, as_of, PLAN_COLUMNS),
+        as_of,
     )
 
 
 def pmpm_trend_literal(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Per-member-per-month report with all-time member claims per month."""
     return ops.pmpm_trend_literal(
-        table(spark, data_dir, "medical_claims"), roster(spark, data_dir, as_of), as_of
+        table(spark, data_dir, "medical_claims"),
+        member_attributes(spark, data_dir, as_of, PLAN_COLUMNS),
+        as_of,
     )
 
 

@@ -20,3 +20,10 @@ def staged(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> Da
 
 def roster(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     return elig.member_roster(staged(spark, data_dir, keep=("loaded_at",)), as_of)
+
+
+def member_attributes(spark: SparkSession, data_dir: str, as_of: date, columns: list[str]) -> DataFrame:
+    """Roster attributes of each member (same row choice as the roster),
+    reading only the columns needed."""
+    raw = table(spark, data_dir, "eligibility_raw")
+    return elig.member_attributes(elig.stage_members(raw, keep=("loaded_at",)), as_of, columns)

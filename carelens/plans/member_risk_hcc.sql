@@ -14,7 +14,7 @@ WITH stg AS (
 ), ranked AS (
   SELECT *,
          ROW_NUMBER() OVER (PARTITION BY member_id ORDER BY coverage_effective_date DESC NULLS LAST,
-                            loaded_at DESC, line_no DESC) AS rn,
+                            loaded_at DESC, line_no DESC, source_file DESC) AS rn,
          BOOL_OR((coverage_termination_date IS NULL OR coverage_termination_date >= DATE '2026-03-25')
                  AND coverage_effective_date IS NOT NULL
                  AND date_trunc('month', coverage_effective_date)
