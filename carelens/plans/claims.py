@@ -85,3 +85,13 @@ def enrollment_spans(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
 def enrollment_chains(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Literal recursive enrollment-chain summary per member and plan."""
     return elig.enrollment_chains(staged(spark, data_dir), as_of)
+
+
+def claims_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid claims by service month and reporting lag with completion share."""
+    return ops.claims_lag_triangle(table(spark, data_dir, "medical_claims"))
+
+
+def claim_line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim lines delivered more than once."""
+    return ops.claim_line_duplicates(table(spark, data_dir, "medical_claims"))
