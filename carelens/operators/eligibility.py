@@ -62,7 +62,7 @@ def stage_members(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _is_current(staged: DataFrame | None, as_of: date) -> Column:
+def _is_current(as_of: date) -> Column:
     term = F.col("coverage_termination_date")
     return term.isNull() | (term >= F.lit(as_of))
 
@@ -86,7 +86,7 @@ def member_months(staged: DataFrame, as_of: date = REPORT_DATE) -> DataFrame:
         F.sequence(start, end, F.expr("interval 1 month")),
     ).otherwise(F.array().cast("array<date>"))
     return (
-        staged.filter(_is_current(staged, as_of))
+        staged.filter(_is_current(as_of))
         .select(
             "member_id",
             "first_name",
@@ -107,7 +107,7 @@ def member_months(staged: DataFrame, as_of: date = REPORT_DATE) -> DataFrame:
 def has_member_month(as_of: date) -> Column:
     """True when a staged row yields at least one member-month row."""
     start, end = _month_range(as_of)
-    return _is_current(None, as_of) & start.isNotNull() & (start <= end)
+    return _is_current(as_of) & start.isNotNull() & (start <= end)
 
 
 def age_bucket(age: Column) -> Column:

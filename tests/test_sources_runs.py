@@ -162,7 +162,9 @@ def test_flow_run_summary_matches_parts(spark, sf001):
     assert r.all_checks_passed == (r.tests_failed == 0 and r.expectations_failed == 0)
 
 
-def test_warehouse_export_reports_rows(spark, sf001):
-    got = {r.table_name: r.rows_written for r in jobs.roster_warehouse_export(spark, sf001).collect()}
-    assert got["member_roster"] == jobs.member_roster(spark, sf001).count()
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_warehouse_export_reports_rows(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = {r.table_name: r.rows_written for r in jobs.roster_warehouse_export(spark, data_dir).collect()}
+    assert got["member_roster"] == jobs.member_roster(spark, data_dir).count()
     assert got["dbt_test_results"] == 25
