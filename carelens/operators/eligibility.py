@@ -251,13 +251,19 @@ def clean_roster_step_counts(raw: DataFrame, as_of: date = REPORT_DATE) -> DataF
         F.count_if(_still_active(as_of) & ~is_blank("dob")).alias("with_dob"),
     )
     both = total.crossJoin(firsts)
+
+    def step(n: int, name: str, column: str) -> Column:
+        return F.struct(
+            F.lit(n).alias("step"), F.lit(name).alias("name"), F.col(column).alias("rows")
+        )
+
     return both.select(
         F.explode(
             F.array(
-                F.struct(F.lit(1).alias("step"), F.lit("zip_padded").alias("name"), F.col("n").alias("rows")),
-                F.struct(F.lit(2), F.lit("first_per_member"), F.col("deduped")),
-                F.struct(F.lit(3), F.lit("active_only"), F.col("active")),
-                F.struct(F.lit(4), F.lit("dob_present"), F.col("with_dob")),
+                step(1, "zip_padded", "n"),
+                step(2, "first_per_member", "deduped"),
+                step(3, "active_only", "active"),
+                step(4, "dob_present", "with_dob"),
             )
         ).alias("s")
     ).select("s.*")

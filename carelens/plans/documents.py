@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelens.operators import documents as docs
 from carelens.plans.common import table
@@ -50,3 +51,17 @@ def page_range_select(spark: SparkSession, data_dir: str, ranges: str = "1,3-4")
 def lab_result_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed lab results with HIGH/LOW flags."""
     return docs.lab_results(_docs(spark, data_dir))
+
+
+# Statement files the batch processes: '.pdf' in either case.
+PDF_NAME = r"(?i)\.pdf$"
+
+
+def export_batch_status(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write one JSON status output per parsed statement file; return the
+    status rows of the files processed."""
+    from carelens.sources.documents import write_status_json
+
+    status = docs.batch_status(_docs(spark, data_dir)).filter(F.col("filename").rlike(PDF_NAME))
+    write_status_json(status, out_dir)
+    return status
