@@ -333,8 +333,18 @@ def enrollment_chains(
         F.col("coverage_effective_date").alias("effective_date"),
         F.col("coverage_termination_date").alias("termination_date"),
         "plan_type",
+        "source_file",
+        "line_no",
+    )
+    # rows are numbered by effective date; equal dates are put in a fixed
+    # order (end date, plan, file, line) so the depth limit is repeatable
+    w = Window.partitionBy("mem_id").orderBy(
+        F.col("effective_date").asc_nulls_last(),
+        F.col("termination_date").asc_nulls_last(),
+        F.col("plan_type").asc_nulls_last(),
+        F.col("source_file").asc_nulls_last(),
+        F.col("line_no").asc_nulls_last(),
     )
-    w = Window.partitionBy("mem_id").orderBy(F.col("effective_date").asc_nulls_last())
     keys = ["mem_id", "effective_date", "termination_date", "plan_type", "rn"]
     level = (
         rows.filter(F.col("termination_date").isNotNull())
@@ -348,7 +358,7 @@ def enrollment_chains(
     checkpoint_root(staged.sparkSession)
     level = level.checkpoint()
     levels = [level]
-    targets = rows.filter(F.col("effective_date").isNotNull()).alias("m")
+    targets = rows.filter(F.col("effective_date").isNotNull()).drop("source_file", "line_no").alias("m")
     for _ in range(max_depth - 1):
         if level.isEmpty():
             break
