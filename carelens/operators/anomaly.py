@@ -115,10 +115,12 @@ def forest_labels(
         F.coalesce(F.col("avg_paid"), F.lit(0.0)).alias("avg_paid"),
         F.col("std_paid").cast("double").alias("std_paid"),
     ).fillna(0.0, subset=["total_paid", "std_paid"])
-    model = forest.fit(prepared, "mem_id", FEATURES, trees, sample_size, seed)
-    # scores feed a quantile search and the labels: compute them once and
+    # features feed the sample count, the tree samples and the scoring, and
+    # scores feed a quantile search and the labels: compute each once and
     # keep them in the shared checkpoint folder
     checkpoint_root(features.sparkSession)
+    prepared = prepared.checkpoint()
+    model = forest.fit(prepared, "mem_id", FEATURES, trees, sample_size, seed)
     scored = forest.score(model, prepared, "mem_id").checkpoint()
     (cut,) = exact_quantiles(scored, "anomaly_score", [1.0 - contamination])
     return scored.select(
