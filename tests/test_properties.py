@@ -86,7 +86,8 @@ def test_chunked_running_stats_equal_plain_windows(spark, claims):
     )
 
     def norm(rs, cols):
-        return sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in (r[c] for c in cols)) for r in rs)
+        rows = [tuple(round(x, 6) if isinstance(x, float) else x for x in (r[c] for c in cols)) for r in rs]
+        return sorted(rows, key=lambda t: tuple((x is None, x if x is not None else 0) for x in t))
 
     cols_got = ["mem_id", "claim_date", "claim_id", "paid", "r_sum", "r_avg", "r_roll", "r_pos", "r_rev"]
     cols_plain = ["mem_id", "claim_date", "claim_id", "paid", "s", "a", "r", "p", "v"]
