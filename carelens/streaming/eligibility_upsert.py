@@ -17,31 +17,20 @@ from carelens.sources.tables import ELIGIBILITY_RAW
 ORDER_COLS = ["_file_loaded", "_file", "_has_eff", "_eff", "_line"]
 
 
-def _latest_version(spark: SparkSession, roster_dir: str, below_batch: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(roster_dir)
-    except Exception:
-        return None
-    done = stored.filter(F.col("batch_id") < below_batch)
-    last = done.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return done.filter(F.col("batch_id") == last).drop("batch_id")
-
-
 def process_eligibility_batch(
     batch: DataFrame, batch_id: int, out_dir: str, as_of: date
 ) -> None:
-    """Gate the batch's files, quarantine bad rows, upsert good rows.
+    """Gate the batch's files, quarantine bad rows, log the good rows.
 
     Every delivered file arrives whole inside one batch, so the contract's
     per-file rules see the whole file.  A member's row comes from the
     latest file (latest load time, then file name) and, within it, the
-    latest effective date then highest line number.  The stored row is
-    replaced only by a row that is later in that order, so replaying a
-    batch or receiving files out of order gives the same roster.
+    latest effective date then highest line number.  Each batch writes only
+    its own best row per member to ``roster_log/batch_id=N``; the roster
+    is the latest row per member over the whole log.  A batch therefore
+    costs time in proportion to its own size, replaying it overwrites its
+    own log folder, and files arriving out of order give the same roster.
     """
-    spark = batch.sparkSession
     gated = contract_gate(batch, as_of)
     bad = gated.filter((F.col("gate") == "quarantine") | F.col("file_fatal"))
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
@@ -58,13 +47,16 @@ def process_eligibility_batch(
     payload = [c for c in keyed.columns if c not in ORDER_COLS and c != "member_id"]
     order = F.struct(*[F.col(c) for c in ORDER_COLS])
     candidates = keyed.select("member_id", order.alias("_order"), *payload)
-    previous = _latest_version(spark, f"{out_dir}/roster", batch_id)
-    if previous is not None:
-        candidates = candidates.unionByName(previous.select(*candidates.columns))
-    best = candidates.groupBy("member_id").agg(
-        F.max(F.struct("_order", *payload)).alias("_r")
-    ).select("member_id", F.col("_r._order").alias("_order"), *[F.col(f"_r.{c}").alias(c) for c in payload])
-    best.write.mode("overwrite").parquet(f"{out_dir}/roster/batch_id={batch_id}")
+    _latest_per_member(candidates, payload).write.mode("overwrite").parquet(
+        f"{out_dir}/roster_log/batch_id={batch_id}"
+    )
+
+
+def _latest_per_member(rows: DataFrame, payload: list[str]) -> DataFrame:
+    """Each member's row with the greatest order key (map-side combined)."""
+    return rows.groupBy("member_id").agg(F.max(F.struct("_order", *payload)).alias("_r")).select(
+        "member_id", F.col("_r._order").alias("_order"), *[F.col(f"_r.{c}").alias(c) for c in payload]
+    )
 
 
 def run_eligibility_upsert(
@@ -98,9 +90,9 @@ def current_roster(spark: SparkSession, out_dir: str, as_of: date = REPORT_DATE)
     Age counts only when the stored row has an effective date and its
     coverage has not ended before ``as_of``.
     """
-    stored = spark.read.parquet(f"{out_dir}/roster")
-    last = stored.agg(F.max("batch_id")).first()[0]
-    current = stored.filter(F.col("batch_id") == last)
+    log = spark.read.parquet(f"{out_dir}/roster_log").drop("batch_id")
+    payload = [c for c in log.columns if c not in ("member_id", "_order")]
+    current = _latest_per_member(log, payload)
     term = F.col("coverage_termination_date")
     counted = F.col("coverage_effective_date").isNotNull() & (term.isNull() | (term >= F.lit(as_of)))
     age = F.when(counted, whole_years("date_of_birth", as_of))

@@ -74,7 +74,7 @@ def test_eligibility_upsert_latest_file_wins_and_replay_is_harmless(spark, tmp_p
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.filter(F.col("mem_id") == "MEM000000003").count() == 2
     # replaying the last batch leaves the roster as it was
-    last = spark.read.parquet(f"{out}/roster").agg(F.max("batch_id")).first()[0]
+    last = spark.read.parquet(f"{out}/roster_log").agg(F.max("batch_id")).first()[0]
     process_eligibility_batch(spark.createDataFrame(f2 + bad, ELIGIBILITY_RAW), last, out, REPORT_DATE)
     again = {r.member_id: r.state for r in current_roster(spark, out).collect()}
     assert again == got
