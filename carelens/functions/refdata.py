@@ -107,3 +107,13 @@ ELIGIBILITY_FIELDS = [
     "covered_relation", "plan_type", "metal_level", "hsa_eligible",
     "subscriber_id", "employer_group", "coverage_tier", "monthly_premium",
 ]
+
+# Contract completeness: column -> (minimum share of non-blank values in
+# percent, whether breaking it stops the file).
+COMPLETENESS_RULES = {
+    "mem_id": (100.0, True),
+    "dob": (99.5, False),
+    "email": (95.0, False),
+    "phone": (90.0, False),
+    "zip_code": (99.0, False),
+}

@@ -19,6 +19,7 @@ from carelens.functions.dates import fractional_age, parse_iso_date, whole_years
 from carelens.functions.money import ratio
 from carelens.functions.refdata import (
     AGE_BUCKETS,
+    COMPLETENESS_RULES,
     COVERAGE_TIERS,
     EMAIL_PATTERN,
     ENROLLMENT_STATUSES,
@@ -262,6 +263,42 @@ def contract_gate(raw: DataFrame, as_of: date = REPORT_DATE) -> DataFrame:
     )
 
 
+def contract_completeness(raw: DataFrame, rules: dict | None = None) -> DataFrame:
+    """Share of non-blank values per delivered file and contract column.
+
+    One grouped aggregation per file; each (file, column) row carries the
+    contract minimum, whether the rule is fatal and whether it passed.
+    """
+    rules = rules or COMPLETENESS_RULES
+    per_file = raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(~is_blank(c)).alias(f"_ok_{c}") for c in rules],
+    )
+    items = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"_ok_{c}").alias("complete_rows"),
+            F.lit(minimum).alias("minimum_pct"),
+            F.lit(fatal).alias("fatal"),
+        )
+        for c, (minimum, fatal) in rules.items()
+    ]
+    long = per_file.select("source_file", "_rows", F.explode(F.array(*items)).alias("r")).select(
+        "source_file", "_rows", "r.*"
+    )
+    pct = F.col("complete_rows") * 100.0 / F.col("_rows")
+    return long.select(
+        "source_file",
+        "column_name",
+        F.col("_rows").alias("rows"),
+        "complete_rows",
+        pct.alias("complete_pct"),
+        "minimum_pct",
+        "fatal",
+        (pct >= F.col("minimum_pct")).alias("passed"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Declared model tests
 # ---------------------------------------------------------------------------

@@ -91,3 +91,22 @@ def test_batch_status_written_per_file(spark, sf001, tmp_path):
     status = export_batch_status(spark, sf001, str(tmp_path / "status"))
     folders = [p for p in (tmp_path / "status").iterdir() if p.name.startswith("filename=")]
     assert len(folders) == status.select("filename").distinct().count()
+
+
+def test_contract_completeness_matches_row_counts(spark, odd):
+    raw = table(spark, odd, "eligibility_raw")
+    got = {(r.source_file, r.column_name): r for r in quality.contract_completeness(raw).collect()}
+    pdf = raw.select("source_file", "mem_id", "dob", "email", "phone", "zip_code").toPandas()
+    for (f, c), r in list(got.items())[:200]:
+        part = pdf[pdf.source_file == f][c]
+        ok = int(((part.notna()) & (part != "")).sum())
+        assert r.rows == len(part) and r.complete_rows == ok
+        assert r.passed == (ok * 100.0 / len(part) >= r.minimum_pct)
+    assert {k[1] for k in got} == {"mem_id", "dob", "email", "phone", "zip_code"}
+
+
+def test_staging_is_published_as_view(spark, sf001):
+    from carelens.plans.eligibility import stg_eligibility_members
+
+    n = stg_eligibility_members(spark, sf001).count()
+    assert spark.table("stg_eligibility_members").count() == n
