@@ -107,3 +107,17 @@ def test_risk_tiers_and_flagged_claims_laws(spark, sf001):
     assert {r.claim_id for r in must} <= flagged_ids
     s = run.summary.first()
     assert 0.04 * s.unique_members <= s.forest_anomalies <= 0.06 * s.unique_members
+
+
+def test_planted_claim_spikes_are_flagged_and_their_members_found(spark, sf001):
+    from carelens.operators.faults import inject_claim_spikes
+
+    claims = table(spark, sf001, "medical_claims")
+    spiked, members = inject_claim_spikes(claims, seed=3, members=15, lines_per_member=3)
+    planted = {r.mem_id for r in members.collect()}
+    z = A.zscore_flags(spiked)
+    z_members = {r.mem_id for r in z.filter("z_flag = 1").select("mem_id").distinct().collect()}
+    assert planted <= z_members
+    labels = {r.mem_id: r.anomaly_label for r in A.forest_labels(A.member_features(spiked), seed=42).collect()}
+    found = sum(labels[m] for m in planted)
+    assert found >= 0.6 * len(planted)
