@@ -405,3 +405,49 @@ def enrollment_chains(
         .otherwise("Active")
         .alias("status"),
     )
+
+
+def continuous_enrollment(
+    spans: DataFrame, year: int, max_gaps: int = 1, max_gap_days: int = 45
+) -> DataFrame:
+    """Continuous enrollment over a measurement year, from enrollment spans.
+
+    Spans are clipped to the year; the uncovered stretches before the first
+    span, between spans and after the last span are the gaps.  A member is
+    continuously enrolled with at most ``max_gaps`` gaps, none longer than
+    ``max_gap_days`` days.  One row per member with coverage in the year;
+    the window runs per member over that member's few spans.
+    """
+    first, last = date(year, 1, 1), date(year, 12, 31)
+    end = F.coalesce(F.col("span_end"), F.lit(last))
+    clipped = spans.filter((F.col("span_start") <= F.lit(last)) & (end >= F.lit(first))).select(
+        "member_id",
+        F.greatest(F.col("span_start"), F.lit(first)).alias("s"),
+        F.least(end, F.lit(last)).alias("e"),
+    )
+    w = Window.partitionBy("member_id").orderBy("s")
+    prev_end = F.lag("e").over(w)
+    gaps = clipped.withColumn(
+        "gap_before",
+        F.when(prev_end.isNull(), F.datediff(F.col("s"), F.lit(first))).otherwise(
+            F.datediff(F.col("s"), prev_end) - 1
+        ),
+    )
+    per_member = gaps.groupBy("member_id").agg(
+        F.sum(F.datediff("e", "s") + 1).alias("enrolled_days"),
+        F.collect_list(F.when(F.col("gap_before") > 0, F.col("gap_before"))).alias("_g"),
+        F.max("e").alias("_last"),
+    )
+    tail_gap = F.datediff(F.lit(last), F.col("_last"))
+    all_gaps = F.when(tail_gap > 0, F.concat("_g", F.array(tail_gap))).otherwise(F.col("_g"))
+    out = per_member.select(
+        "member_id",
+        F.lit(year).alias("measurement_year"),
+        F.col("enrolled_days").cast("int").alias("enrolled_days"),
+        F.size(all_gaps).alias("gap_count"),
+        F.coalesce(F.array_max(all_gaps), F.lit(0)).cast("int").alias("longest_gap_days"),
+    )
+    return out.withColumn(
+        "continuously_enrolled",
+        (F.col("gap_count") <= max_gaps) & (F.col("longest_gap_days") <= max_gap_days),
+    )

@@ -95,3 +95,9 @@ def claims_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim lines delivered more than once."""
     return ops.claim_line_duplicates(table(spark, data_dir, "medical_claims"))
+
+
+def continuous_enrollment(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Continuous enrollment in the last full calendar year before ``as_of``."""
+    spans = elig.enrollment_spans(staged(spark, data_dir), as_of)
+    return elig.continuous_enrollment(spans, as_of.year - 1)
