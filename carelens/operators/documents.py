@@ -13,9 +13,13 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carelens.functions.dates import parse_iso_date
 from carelens.functions.text import money_to_double
+from carelens.sources.tables import BLOCK
+
+NO_BLOCKS = T.ArrayType(BLOCK, True)
 
 
 def _strip(c: Column) -> Column:
@@ -75,7 +79,7 @@ def region_text(docs: DataFrame, regions: DataFrame) -> DataFrame:
     def text_for(r: Column) -> Column:
         on_page = F.filter("pages", lambda p: p["page_number"] == r["page"])
         page_blocks = F.flatten(
-            F.transform(on_page, lambda p: F.coalesce(p["blocks"], F.array().cast("array<struct<text:string,bbox:struct<x0:double,y0:double,x1:double,y1:double>>>")))
+            F.transform(on_page, lambda p: F.coalesce(p["blocks"], F.array().cast(NO_BLOCKS)))
         )
         hits = F.filter(page_blocks, lambda b: overlaps(b, r))
         joined = F.array_join(F.transform(hits, lambda b: b["text"]), " ")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.operators import anomaly as A
@@ -56,21 +58,54 @@ def member_utilization_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class AnomalyRun:
-    """All anomaly outputs of one run, sharing one trained forest."""
+    """All anomaly outputs of one run over the same claims.
+
+    Parts are computed on first use and then shared, so the forest is
+    trained once per run and a caller asking only for the risk report does
+    not compute the interquartile fences.
+    """
 
     def __init__(self, claims: DataFrame, seed: int = SEED):
         self.claims = claims
-        self.features = A.member_features(claims)
-        self.claim_z = A.zscore_flags(claims)
-        self.utilization = A.utilization_flags(self.features)
-        self.labels = A.forest_labels(self.features, seed=seed)
-        self.tiers = A.risk_tiers(self.features, self.utilization, self.labels, self.claim_z)
-        fences = A.iqr_fences(claims)
-        self.claim_iqr = A.iqr_flags(claims, fences)
-        line_flags = A.iqr_flags(self.claim_z, fences)
-        self.flagged = A.flagged_claims(line_flags, self.utilization, self.labels)
-        self.summary = A.summary(
-            claims, self.claim_z, self.claim_iqr, self.labels, self.utilization, self.tiers
+        self.seed = seed
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return A.member_features(self.claims)
+
+    @cached_property
+    def claim_z(self) -> DataFrame:
+        return A.zscore_flags(self.claims)
+
+    @cached_property
+    def fences(self) -> DataFrame:
+        return A.iqr_fences(self.claims)
+
+    @cached_property
+    def claim_iqr(self) -> DataFrame:
+        return A.iqr_flags(self.claims, self.fences)
+
+    @cached_property
+    def utilization(self) -> DataFrame:
+        return A.utilization_flags(self.features)
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        return A.forest_labels(self.features, seed=self.seed)
+
+    @cached_property
+    def tiers(self) -> DataFrame:
+        return A.risk_tiers(self.features, self.utilization, self.labels, self.claim_z)
+
+    @cached_property
+    def flagged(self) -> DataFrame:
+        line_flags = A.iqr_flags(self.claim_z, self.fences)
+        return A.flagged_claims(line_flags, self.utilization, self.labels)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return A.summary(
+            self.claims, self.claim_z, self.claim_iqr, self.labels, self.utilization, self.tiers
         )
 
 

@@ -102,8 +102,11 @@ def test_chunked_next_row_equals_lead(spark, claims):
     got = next_in_order(df, "mem_id", "admit_date", ["claim_id", "paid"], ["admit_date"])
     w = Window.partitionBy("mem_id").orderBy("admit_date", "claim_id", "paid")
     plain = df.select("*", F.lead("admit_date").over(w).alias("n"))
-    a = sorted((r.mem_id, r.admit_date, r.claim_id, r.paid, r.next_admit_date) for r in got.collect())
-    b = sorted((r.mem_id, r.admit_date, r.claim_id, r.paid, r.n) for r in plain.collect())
+    def key(t):
+        return tuple((x is None, x if x is not None else 0) for x in t)
+
+    a = sorted(((r.mem_id, r.admit_date, r.claim_id, r.paid, r.next_admit_date) for r in got.collect()), key=key)
+    b = sorted(((r.mem_id, r.admit_date, r.claim_id, r.paid, r.n) for r in plain.collect()), key=key)
     assert a == b
 
 
