@@ -168,3 +168,24 @@ def test_warehouse_export_reports_rows(spark, request, folder):
     got = {r.table_name: r.rows_written for r in jobs.roster_warehouse_export(spark, data_dir).collect()}
     assert got["member_roster"] == jobs.member_roster(spark, data_dir).count()
     assert got["dbt_test_results"] == 25
+
+
+def test_batch_run_from_delivered_csv_files(spark, tmp_path):
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    header = ("mem_id,first_name,last_name,dob,email,phone,address,city,state,zip_code,effective_date,"
+              "termination_date,covered_relation,plan_type,metal_level,hsa_eligible,subscriber_id,"
+              "employer_group,coverage_tier,monthly_premium\n")
+    # made-up delivery of three members, one of them sent twice
+    lines = [
+        "MEM000000001,Ann,Lee,1980-01-01,a@b.org,555-111-2222,1 Main St,Albany,NY,12207,2024-01-01,Active,Self,PPO,Silver,No,MEM000000001,G1,Employee,100.00",
+        "MEM000000002,Bo,Lee,2010-05-05,,555-111-2223,1 Main St,Albany,NY,12207,2024-01-01,Active,Child,PPO,Silver,No,MEM000000001,G1,Family,",
+        "MEM000000002,Bo,Lee,2010-05-05,,555-111-2223,1 Main St,Albany,NY,12207,2024-01-01,Active,Child,PPO,Silver,No,MEM000000001,G1,Family,",
+        "MEM000000003,Cy,Park,1975-07-07,c@d.org,,9 Elm Rd,Boston,MA,2134,2025-06-01,2025-12-31,Self,hmo ,Gold,Yes,MEM000000003,G2,Employee,$50",
+    ]
+    _write(folder / "eligibility_000_20260301.csv", header + "\n".join(lines) + "\n")
+    steps = {r.step: r for r in run_batch(spark, str(tmp_path / "nodata"), work_dir=str(tmp_path / "w"),
+                                           source_folder=str(folder)).collect()}
+    assert all(r.status == "success" for r in steps.values())
+    assert steps["load"].rows_out == 4 and steps["stage"].rows_out == 4
+    assert steps["roster"].rows_out == 3
