@@ -574,7 +574,8 @@ def load_volume(
     delta = F.round(
         (F.col("row_count") - F.col("prev_row_count")) * 100.0 / F.col("prev_row_count"), 2
     )
-    hours = (F.unix_micros(F.col("_last").cast("timestamp")) - F.unix_micros(F.col("_prev_last").cast("timestamp"))) / 3.6e9
+    # wall-clock difference of the load times, whatever the session time zone
+    hours = F.timestamp_diff("MICROSECOND", F.col("_prev_last"), F.col("_last")) / 3.6e9
     return out.select(
         "load_date",
         F.col("row_count").cast("bigint").alias("row_count"),

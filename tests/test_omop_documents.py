@@ -141,3 +141,15 @@ def test_visit_length_truncates_toward_zero(spark):
     assert got["a"].visit_los == 1 and got["a"].visit_type_concept_id == 32035
     assert got["b"].visit_los == -1 and got["b"].visit_concept_id is None
     assert got["c"].visit_los == 0 and got["c"].visit_type_concept_id == 32036
+
+
+def test_visit_length_ignores_session_time_zone(spark):
+    rows = [("a", "p", "inpatient", dt.datetime(2024, 3, 10, 0), dt.datetime(2024, 3, 11, 0), "c", "d", None)]
+    df = spark.createDataFrame(rows, ENCOUNTERS)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        los = omop.visit_occurrence(df).first().visit_los
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert los == 1
