@@ -84,15 +84,53 @@ def run_eligibility_upsert(
     query.awaitTermination()
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def stored_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Latest stored row per member: the newest snapshot plus later log batches."""
+    snapshots = _read_or_none(spark, f"{out_dir}/roster_snapshot")
+    log = spark.read.parquet(f"{out_dir}/roster_log")
+    parts = []
+    through = -1
+    if snapshots is not None:
+        through = snapshots.agg(F.max("through_batch")).first()[0]
+        parts.append(snapshots.filter(F.col("through_batch") == through).drop("through_batch"))
+    parts.append(log.filter(F.col("batch_id") > through).drop("batch_id"))
+    rows = parts[0]
+    for more in parts[1:]:
+        rows = rows.unionByName(more)
+    payload = [c for c in rows.columns if c not in ("member_id", "_order")]
+    return _latest_per_member(rows, payload)
+
+
+def compact_roster_log(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the log into a snapshot of each member's latest row.
+
+    Later reads start from the newest snapshot and only merge log batches
+    written after it; the log itself is left in place.  Returns the last
+    batch the snapshot covers.
+    """
+    last = spark.read.parquet(f"{out_dir}/roster_log").agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    stored_rows(spark, out_dir).write.mode("overwrite").parquet(
+        f"{out_dir}/roster_snapshot/through_batch={last}"
+    )
+    return last
+
+
 def current_roster(spark: SparkSession, out_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The upserted roster with the derived roster columns at ``as_of``.
 
     Age counts only when the stored row has an effective date and its
     coverage has not ended before ``as_of``.
     """
-    log = spark.read.parquet(f"{out_dir}/roster_log").drop("batch_id")
-    payload = [c for c in log.columns if c not in ("member_id", "_order")]
-    current = _latest_per_member(log, payload)
+    current = stored_rows(spark, out_dir)
     term = F.col("coverage_termination_date")
     counted = F.col("coverage_effective_date").isNotNull() & (term.isNull() | (term >= F.lit(as_of)))
     age = F.when(counted, whole_years("date_of_birth", as_of))

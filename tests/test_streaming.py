@@ -106,3 +106,23 @@ def test_eligibility_upsert_equals_batch_rule(spark, sf001, tmp_path):
     expected = elig.roster_fields(chosen, REPORT_DATE, age)
     assert streamed.count() == expected.count()
     assert streamed.exceptAll(expected).count() == 0
+
+
+def test_compaction_keeps_the_roster(spark, tmp_path):
+    from carelens.streaming.eligibility_upsert import compact_roster_log
+
+    t1, t2 = dt.datetime(2025, 1, 1, 6), dt.datetime(2025, 2, 1, 6)
+    src, out, ckpt = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    spark.createDataFrame(
+        [_line("MEM000000001", "eligibility_000_20250101.csv", 2, "2024-01-01", t1, state="NY"),
+         _line("MEM000000002", "eligibility_000_20250101.csv", 3, "2024-01-01", t1, state="NJ")],
+        ELIGIBILITY_RAW,
+    ).coalesce(1).write.parquet(str(src / "a1"))
+    run_eligibility_upsert(spark, str(src / "*"), out, ckpt)
+    assert compact_roster_log(spark, out) is not None
+    spark.createDataFrame(
+        [_line("MEM000000001", "eligibility_000_20250201.csv", 2, "2023-06-01", t2, state="CA")], ELIGIBILITY_RAW
+    ).coalesce(1).write.parquet(str(src / "a2"))
+    run_eligibility_upsert(spark, str(src / "*"), out, ckpt)
+    got = {r.member_id: r.state for r in current_roster(spark, out).collect()}
+    assert got == {"MEM000000001": "CA", "MEM000000002": "NJ"}
