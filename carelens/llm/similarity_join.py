@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carelens.llm.components import connected_components
 from carelens.llm.shingles import mix, text_shingles, whitespace_classes
 from carelens.llm.signature_tree import bitmap, similar_forest
-from carelens.llm.tables import likely_in, mark_likely, written
+from carelens.llm.tables import likely_in, without, written
 from carelens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -167,8 +167,7 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     copies = filled.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     copies = written(filled.select("id", "key").join(copies, "key").select("id", "first").distinct(), "similarity-copies")
     later = copies.filter("id <> first").select("id")
-    marked = mark_likely(filled, "id", later)
-    distinct = marked.filter("not _likely").unionByName(marked.filter("_likely").join(later, "id", "left_anti")).drop("_likely")
+    distinct = without(filled, "id", later)
 
     tokens = distinct.select(F.explode("prefix").alias("token"), "id").repartition("token").sortWithinPartitions("token", "id")
     groups = written(tokens.mapInArrow(_shared_tokens, "group long, id long").distinct(), "similarity-groups")
@@ -196,6 +195,12 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     )
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with only the smallest id of each group of similar documents; columns and other rows stay as they are."""
+    groups = similar_components(docs, words, percent, id_col, text_col)
+    return without(docs, id_col, written(groups.filter(F.col("component_id") != F.col(id_col)).select(id_col), "near-duplicates"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word runs."""
     return similar_components(read_table(spark, data_dir, "documents"), words=4, percent=85)

@@ -53,3 +53,11 @@ def mark_likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 def likely_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Rows of ``rows`` whose ``key`` may occur in ``wanted``; every row that does occur stays."""
     return mark_likely(rows, key, wanted).filter("_likely").drop("_likely")
+
+
+def without(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` does not occur in the written table ``unwanted``; null keys stay."""
+    unwanted = unwanted.select(key).distinct()
+    marked = mark_likely(rows, key, unwanted)
+    checked = marked.filter("_likely").join(unwanted, key, "left_anti").select(*marked.columns)
+    return marked.filter("not _likely").unionByName(checked).drop("_likely")
