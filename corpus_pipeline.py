@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import decontamination, line_dedup, packing, quality, similarity_join
+from carelens.llm.language_mixture import held_out
 from carelens.llm.tables import written
 from carelens.sources.tables import read_table
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects; it learns from those of ``docs`` with a label."""
-    model = quality.train(docs, read_table(spark, data_dir, "labels"))
+    """Drop the documents that the classifier rejects; it learns from four fifths of the labels."""
+    model = quality.train(docs, read_table(spark, data_dir, "labels").filter(~held_out()))
     return quality.score_quality(docs, model).filter("predicted = 1").select(docs.columns)
 
 
