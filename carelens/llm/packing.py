@@ -28,16 +28,16 @@ EXCHANGES = 3
 CACHED_WORDS = 400_000
 TEXTS_PER_PASS = 500
 
-_PLAIN_WORD = r"[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_PLAIN_WORD = r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)"
 
 
 class WordTokenizer:
     """Token ids of texts, word by word, for a tokenizer that drops white space.
 
     Such a tokenizer gives a text the ids of its words in turn, so ids of
-    frequent words are looked up.  Unseen words of plain Latin letters go
-    to the tokenizer's own model in long runs; all others go through its
-    full pipeline one by one.
+    frequent words are looked up.  Unseen words of plain Latin letters,
+    perhaps with a full stop or comma, go to the tokenizer's own model in
+    long runs; all others go through its full pipeline one by one.
     """
 
     def __init__(self, definition: str):
@@ -62,16 +62,19 @@ class WordTokenizer:
         self._known: dict[str, bytes] = {"": b""}
 
     def _encode(self, words: list[str]) -> dict[str, bytes]:
-        plain = [w for w in words if self._plain(w)]
-        other = [w for w in words if not self._plain(w)]
+        plain = {w: (m[1].lower(), m[2]) for w in words if (m := self._plain(w))}
+        other = [w for w in words if w not in plain] + [".", ","]
         found = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(other, self._full.encode_batch_fast(other, add_special_tokens=False))}
-        for at in range(0, len(plain), 100):
-            run = plain[at : at + 100]
-            spelled = " ".join(run).lower().encode().decode("latin-1").translate(self._spelling)
+        stems = {stem: ids for stem, _ in plain.values() if (ids := self._known.get(stem))}
+        unseen = list({stem for stem, _ in plain.values()} - stems.keys())
+        for at in range(0, len(unseen), 100):
+            run = unseen[at : at + 100]
+            spelled = " ".join(run).encode().decode("latin-1").translate(self._spelling)
             ids = np.array(self._words_only.encode(spelled, add_special_tokens=False).ids, "<u4")
-            ends = (np.flatnonzero(self._last[ids]) + 1) * 4
+            ends = ((np.flatnonzero(self._last[ids]) + 1) * 4).tolist()
             data = ids.tobytes()
-            found.update((w, data[a:b]) for w, a, b in zip(run, [0, *ends[:-1].tolist()], ends.tolist()))
+            stems.update((w, data[a:b]) for w, a, b in zip(run, [0, *ends[:-1]], ends))
+        found.update((w, stems[stem] + found[sign] if sign else stems[stem]) for w, (stem, sign) in plain.items())
         return found
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
