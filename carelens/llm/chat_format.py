@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.llm.tables import map_batches
+
 #: Segments that a task hands over at a time.
 ROWS_PER_BATCH = 5_000
 
@@ -105,7 +107,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
                 yield pa.record_batch([pa.array(ids, batch.schema.types[0]), pa.array(numbers, pa.int64()), pa.array(texts, pa.string()), pa.array(losses), pa.array(orders)], names=["conv_id", "segment", "text", "loss", "order_ok"])
 
     ordered = _by_conversation(turns, "turn", "role", "text").select("conv_id", "role", "text")
-    return ordered.mapInArrow(run, f"conv_id {id_type}, segment long, text string, loss boolean, order_ok boolean")
+    return ordered.transform(map_batches, run, f"conv_id {id_type}, segment long, text string, loss boolean, order_ok boolean")
 
 
 def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -157,4 +159,4 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
 
     types = [to_arrow_type(segments.schema["conv_id"].dataType), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.bool_()]
     ordered = _by_conversation(segments, "segment").select("conv_id", "text", "loss", F.coalesce("order_ok", F.lit(True)))
-    return ordered.mapInArrow(run, f"conv_id {id_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, order_ok boolean")
+    return ordered.transform(map_batches, run, f"conv_id {id_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, order_ok boolean")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelens.llm.shingles import hash_words, letter_classes, mix, passes, shingle_hashes, string_bytes, text_shingles
 from carelens.llm.similarity_join import token_set
-from carelens.llm.tables import partitions_for, without, written
+from carelens.llm.tables import map_batches, partitions_for, without, written
 from carelens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -99,7 +99,7 @@ def contaminated_documents(
             sets = [token_set(s).tobytes() for s in text_shingles(pc.utf8_lower(batch.column(1)), SHINGLE_WORDS, classes)]
             yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], names=["item_id", "tokens"])
 
-    items = benchmark.filter("item_id is not null").select(F.col("item_id").cast("long"), "text").mapInArrow(item_sets, "item_id long, tokens binary")
+    items = benchmark.filter("item_id is not null").select(F.col("item_id").cast("long"), "text").transform(map_batches, item_sets, "item_id long, tokens binary")
     items = written(items.filter(F.length("tokens") > 0).distinct(), "benchmark-items")
     turns = partitions_for(items.count(), ITEMS_PER_PASS)
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -109,7 +109,7 @@ def contaminated_documents(
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(turns)) == turn).collect()
         if rows:
             index = spark.sparkContext.broadcast(ItemIndex([r.item_id for r in rows], [np.frombuffer(r.tokens, np.uint64) for r in rows]))
-            found = found.unionByName(docs.select(id_col, text_col).mapInArrow(_search(index, classes, percent), schema))
+            found = found.unionByName(docs.select(id_col, text_col).transform(map_batches, _search(index, classes, percent), schema))
     return found
 
 

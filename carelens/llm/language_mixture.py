@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.shingles import passes, string_bytes, whitespace_classes
+from carelens.llm.tables import map_batches
 from carelens.sources.tables import read_table
 
 #: Letter trigrams are counted in so many buckets for each language.
@@ -121,7 +122,7 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> La
             yield pa.record_batch([pa.array([lang] * len(buckets)), pa.array(buckets.astype(np.int32)), pa.array(counts)], names=["lang", "bucket", "n"])
 
     rows = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(lang_col, text_col)
-    counted = rows.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    counted = rows.transform(map_batches, count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     table = counted.toPandas()
     known = sorted(table.lang[(table.bucket == -1) & (table.n >= LEAST_DOCUMENTS)]) or sorted(set(table.lang))
     counts = np.zeros((BUCKETS, len(known)))
@@ -160,7 +161,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
             yield pa.record_batch([batch.column(0), pa.array(names), pa.array(scores), pa.array(sets), pa.array(shares)], names=columns)
 
     columns = [id_col, "lang_pred", "score", "languages", "shares"]
-    return docs.select(id_col, text_col).mapInArrow(run, f"{id_col} {id_type}, lang_pred string, score double, languages array<string>, shares array<double>")
+    return docs.select(id_col, text_col).transform(map_batches, run, f"{id_col} {id_type}, lang_pred string, score double, languages array<string>, shares array<double>")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

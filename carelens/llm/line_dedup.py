@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens.llm.shingles import WHITE_SPACE, mix
-from carelens.llm.tables import mark_likely, partitions_for, written
+from carelens.llm.tables import map_batches, mark_likely, partitions_for, written
 from carelens.sources.tables import read_table
 
 #: Shorter lines (in characters, without white space around them) always stay.
@@ -132,7 +132,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     look-ups are copied to several tasks.
     """
     body = F.col(text_col).cast("binary")
-    lines = written(docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), body).mapInArrow(_line_hashes, "id long, h1 long, h2 long"), "line-hashes")
+    lines = written(docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), body).transform(map_batches, _line_hashes, "id long, h1 long, h2 long"), "line-hashes")
     shared = lines.groupBy("h1", "h2").agg(F.min("id").alias("owner"), F.max("id").alias("_last"), F.count("*").alias("documents")).filter("owner < _last").drop("_last")
     shared = written(shared, "shared-lines")
     shards = partitions_for(shared.count(), LINES_PER_SHARD)
@@ -146,7 +146,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     arrays = index.join(busy, "shard", "left").select(F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"), *index.columns)
     stream = arrays.unionByName(probes, allowMissingColumns=True).repartition("shard", "copy")
     stream = stream.sortWithinPartitions("shard", "copy", F.col("bits").isNull())
-    return stream.mapInArrow(_probe, "id long, line binary")
+    return stream.transform(map_batches, _probe, "id long, line binary")
 
 
 def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +184,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rest = [c for c in docs.columns if c != text_col]
     touched = marked.filter("_likely").join(by_doc, "_id", "left").select(*rest, F.col(text_col).cast("binary"), F.coalesce("_gone", F.array().cast("array<binary>")))
     schema = T.StructType([*(docs.schema[c] for c in rest), T.StructField(text_col, T.BinaryType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
-    touched = touched.mapInArrow(_drop_lines, schema).withColumn(text_col, F.col(text_col).cast("string"))
+    touched = touched.transform(map_batches, _drop_lines, schema).withColumn(text_col, F.col(text_col).cast("string"))
     return others.select(columns).unionByName(touched)
 
 

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.tables import partitions_for, written
+from carelens.llm.tables import map_batches, partitions_for, written
 from carelens.sources.tables import read_table
 
 CAPACITY = 4096
@@ -138,7 +138,7 @@ def token_pieces(
             columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums))]
             yield pa.RecordBatch.from_arrays([*columns, *[pa.array(ids, pa.binary())] * with_ids], names=names)
 
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
+    return docs.select(id_col, text_col).transform(map_batches, run, schema)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -225,7 +225,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         # Sorted rows make a repeated task give the same packing.
         order = [c for c, t in waiting.dtypes if not c.startswith("_") and t != "binary"]
         dealt = waiting.repartition(tasks, "_bin").sortWithinPartitions("_bin", *order)
-        packed = written(dealt.mapInArrow(run, schema), "packing-turn")
+        packed = written(dealt.transform(map_batches, run, schema), "packing-turn")
         placed.append(packed.filter(~F.col("_open")))
         waiting = packed.filter("_open")
         rows = 0 if last else waiting.count()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carelens.llm.language_mixture import held_out
 from carelens.llm.shingles import hash_words, mix, passes, string_bytes, whitespace_classes
+from carelens.llm.tables import map_batches
 from carelens.sources.tables import read_table
 
 FEATURES = 1 << 18
@@ -127,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], names=["label", "features"])
 
     texts = docs.filter(F.col(text_col).isNotNull()).join(F.broadcast(sample), F.col(id_col) == F.col("_id"))
-    rows = texts.select("_label", text_col, id_col).orderBy(id_col).drop(id_col).mapInArrow(run, "label int, features binary").collect()
+    rows = texts.select("_label", text_col, id_col).orderBy(id_col).drop(id_col).transform(map_batches, run, "label int, features binary").collect()
     return QualityModel([np.frombuffer(r.features, np.int32) for r in rows], np.array([r.label for r in rows]))
 
 
@@ -150,7 +151,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     from pyspark.sql import types as T
 
     schema = T.StructType([*docs.schema, T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
-    return docs.mapInArrow(run, schema)
+    return docs.transform(map_batches, run, schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

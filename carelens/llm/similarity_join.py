@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carelens.llm.components import connected_components
 from carelens.llm.shingles import mix, text_shingles, whitespace_classes
 from carelens.llm.signature_tree import bitmap, similar_forest
-from carelens.llm.tables import likely_in, without, written
+from carelens.llm.tables import likely_in, map_batches, without, written
 from carelens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -53,7 +53,7 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
             prefix = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)))
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bitmaps, pa.binary()), prefix], names=["id", "size", "key", "bitmap", "prefix"])
 
-    return docs.mapInArrow(run, "id long, size long, key binary, bitmap binary, prefix array<long>")
+    return docs.transform(map_batches, run, "id long, size long, key binary, bitmap binary, prefix array<long>")
 
 
 def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,9 +170,9 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     distinct = without(filled, "id", later)
 
     tokens = distinct.select(F.explode("prefix").alias("token"), "id").repartition("token").sortWithinPartitions("token", "id")
-    groups = written(tokens.mapInArrow(_shared_tokens, "group long, id long").distinct(), "similarity-groups")
+    groups = written(tokens.transform(map_batches, _shared_tokens, "group long, id long").distinct(), "similarity-groups")
     bitmaps = sketch.select("id", "size", F.col("bitmap").alias("data")).dropDuplicates(["id"])
-    possible = _cells(groups.join(bitmaps, "id")).mapInArrow(_links(percent, exact=False), "a long, b long")
+    possible = _cells(groups.join(bitmaps, "id")).transform(map_batches, _links(percent, exact=False), "a long, b long")
     candidates = written(connected_components(possible), "similarity-candidates")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,9 +181,9 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
             found = [token_set(s) for s in text_shingles(batch.column(1), words, classes, short_texts=True)]
             yield pa.record_batch([batch.column(0), pa.array([len(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], names=["id", "size", "data"])
 
-    wanted = likely_in(texts, "id", candidates.select("id")).mapInArrow(sets, "id long, size long, data binary")
+    wanted = likely_in(texts, "id", candidates.select("id")).transform(map_batches, sets, "id long, size long, data binary")
     members = written(wanted.join(candidates.withColumnRenamed("component", "group"), "id"), "similarity-sets")
-    linked = connected_components(_cells(members).mapInArrow(_links(percent, exact=True), "a long, b long"))
+    linked = connected_components(_cells(members).transform(map_batches, _links(percent, exact=True), "a long, b long"))
 
     first = F.coalesce("first", "id")
     return (

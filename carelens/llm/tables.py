@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelens.session import run_folder
 
+#: Bytes of a batch of rows handed to Python, so that long texts don't add up there.
+BATCH_BYTES = 4 << 20
 #: 64-bit words of the membership bitmap: 65,536 rows to broadcast, whatever the data's size.
 BITMAP_WORDS = 1 << 16
 
@@ -25,6 +30,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` with batches of bounded size; the session keeps that bound."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 def partitions_for(rows: int, rows_per_partition: int) -> int:
     """Partitions so that each holds at most about ``rows_per_partition`` rows."""
     return max(1, math.ceil(rows / rows_per_partition))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.tables import written
+from carelens.llm.tables import map_batches, written
 from carelens.session import run_folder
 from carelens.sources.tables import read_table
 
@@ -97,7 +97,7 @@ def write_archive(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTE
             yield pa.record_batch([pa.array(rows, pa.binary())], names=["record"])
 
     # The text writer ends every record with the archive's own record separator.
-    records = linked.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
+    records = linked.transform(map_batches, run, "record binary").select(F.col("record").cast("string"))
     records.write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
@@ -175,9 +175,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         if rows:
             yield _record_batch(rows)
 
-    records = written(lines.mapInArrow(parse, RECORDS), "warc-records")
+    records = written(lines.transform(map_batches, parse, RECORDS), "warc-records")
     segments = records.filter("segment is not null").repartition("record_id").sortWithinPartitions("record_id", "segment")
-    whole = records.filter("segment is null").unionByName(segments.mapInArrow(_reassemble, RECORDS)).drop("block", "segment", "total_length")
+    whole = records.filter("segment is null").unionByName(segments.transform(map_batches, _reassemble, RECORDS)).drop("block", "segment", "total_length")
     stored = whole.filter("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("_bytes"))
     revisits = whole.filter("record_type = 'revisit'").drop("payload_bytes").join(stored, "refers_to", "left").withColumnRenamed("_bytes", "payload_bytes")
     return whole.filter("record_type <> 'revisit'").unionByName(revisits)
