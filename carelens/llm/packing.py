@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.llm.shingles import Words, hash_words, passes, string_bytes
 from carelens.llm.tables import map_batches, partitions_for, written
 from carelens.sources.tables import read_table
 
@@ -24,25 +25,25 @@ PIECES_PER_TASK = 250_000
 CLOSED_GAP = 1 / 64
 #: Times that badly filled bins exchange documents.
 EXCHANGES = 3
-#: Words whose ids a worker keeps; further ones are tokenised again when they recur.
-CACHED_WORDS = 400_000
-TEXTS_PER_PASS = 500
+#: Words whose ids a worker keeps (about 150 bytes each) before it starts anew.
+CACHED_WORDS = 1_000_000
+#: Bytes of text tokenised together.
+BYTES_PER_PASS = 2 << 20
 
-_PLAIN_WORD = r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)"
+#: Plain words that the model gets in one text.
+WORDS_PER_RUN = 128
 
 
 class WordTokenizer:
     """Token ids of texts, word by word, for a tokenizer that drops white space.
 
-    Such a tokenizer gives a text the ids of its words in turn, so ids of
-    frequent words are looked up.  Unseen words of plain Latin letters,
-    perhaps with a full stop or comma, go to the tokenizer's own model in
-    long runs; all others go through its full pipeline one by one.
+    Such a tokenizer gives a text the ids of its words in turn.  Words are
+    told apart by their hashes, and only new ones are tokenised: those of
+    plain Latin letters, perhaps with a full stop or comma, by the
+    tokenizer's own model in long runs, all others by its full pipeline.
     """
 
     def __init__(self, definition: str):
-        import re
-
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -50,7 +51,7 @@ class WordTokenizer:
         parts = json.loads(definition)
         vocabulary = parts["model"]["vocab"]
         suffix = parts["model"].get("end_of_word_suffix")
-        self._plain = re.compile(_PLAIN_WORD).fullmatch if suffix else lambda word: None
+        self._has_ends = bool(suffix)
         parts.update(normalizer=None, added_tokens=[], pre_tokenizer={"type": "WhitespaceSplit"})
         self._words_only = Tokenizer.from_str(json.dumps(parts))
         self._last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -58,38 +59,92 @@ class WordTokenizer:
         # The model spells bytes with printable characters; others are moved past 255, in order.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         moved = [b for b in range(256) if b not in printable]
-        self._spelling = {b: 256 + i for i, b in enumerate(moved) if b != 32}
-        self._known: dict[str, bytes] = {"": b""}
-
-    def _encode(self, words: list[str]) -> dict[str, bytes]:
-        plain = {w: (m[1].lower(), m[2]) for w in words if (m := self._plain(w))}
-        other = [w for w in words if w not in plain] + [".", ","]
-        found = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(other, self._full.encode_batch_fast(other, add_special_tokens=False))}
-        stems = {stem: ids for stem, _ in plain.values() if (ids := self._known.get(stem))}
-        unseen = list({stem for stem, _ in plain.values()} - stems.keys())
-        for at in range(0, len(unseen), 100):
-            run = unseen[at : at + 100]
-            spelled = " ".join(run).encode().decode("latin-1").translate(self._spelling)
-            ids = np.array(self._words_only.encode(spelled, add_special_tokens=False).ids, "<u4")
-            ends = ((np.flatnonzero(self._last[ids]) + 1) * 4).tolist()
-            data = ids.tobytes()
-            stems.update((w, data[a:b]) for w, a, b in zip(run, [0, *ends[:-1]], ends))
-        found.update((w, stems[stem] + found[sign] if sign else stems[stem]) for w, (stem, sign) in plain.items())
-        return found
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        self._spelling = np.arange(256, dtype="<u4")
+        self._spelling[moved] = 256 + np.arange(len(moved))
+        self._spelling[0x20] = 0x20
+        # Words end at spaces and newlines; a zero byte is part of a word.
+        self._classes = np.arange(256, dtype=np.uint8)
+        self._classes[[0, 0x20, 0x0A]] = 0xFF, 0, 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[int, int] = {}
+        self._first, self._count, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _plain_ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of Latin letters, one after another, and how many each has.
+
+        A full stop or comma at the end (``signs``) is passed on as a word of its own.
+        """
+        parts = 1 + signs
+        first = np.cumsum(parts) - parts
+        low, high = np.repeat(starts, parts), np.repeat(ends - signs, parts)
+        low[(first + 1)[signs == 1]], high[(first + 1)[signs == 1]] = (ends - 1)[signs == 1], ends[signs == 1]
+        lengths = high - low + 1  # and a space
+        cuts = np.concatenate([[0], np.cumsum(lengths)])
+        text = data[np.repeat(low - cuts[:-1], lengths) + np.arange(cuts[-1])]
+        text[cuts[1:] - 1] = 0x20
+        runs = cuts[[*range(0, len(low), WORDS_PER_RUN), len(low)]].tolist()
+        text = self._spelling[text]
+        spelled = [text[a:b].tobytes().decode("utf-32-le") for a, b in zip(runs[:-1], runs[1:])]
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self._words_only.encode_batch_fast(spelled, add_special_tokens=False)])
+        stops = np.concatenate([[0], np.flatnonzero(self._last[ids]) + 1])
+        return ids, stops[first + parts] - stops[first]
+
+    def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An order of the words ``data[start:end]``, and in it their ids and how many each has."""
+        before = np.concatenate([[0], data[:-1]])
+        accent = (before == 0xC3) & (data >= 0x80) & (data <= 0xBF) & (data != 0x97) & (data != 0xB7)
+        lower = data + 0x20 * (((data >= 0x41) & (data <= 0x5A)) | (accent & (data <= 0x9E))).astype(np.uint8)
+        letter = ((lower >= 0x61) & (lower <= 0x7A)) | (data == 0xC3) | accent
+        strange = np.concatenate([[0], np.cumsum(~letter)])
+        last = data[ends - 1]
+        signs = (((last == 0x2E) | (last == 0x2C)) & (ends - starts > 1)).astype(np.int64)
+        plain = (strange[ends - signs] == strange[starts]) & self._has_ends
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        ids, counts = [], []
+        if plain.any():
+            found, each = self._plain_ids(np.append(lower, np.uint8(0x20)), starts[plain], ends[plain], signs[plain])
+            ids.append(found)
+            counts.append(each)
+        if not plain.all():
+            words = [data[a:b].tobytes().decode() for a, b in zip(starts[~plain].tolist(), ends[~plain].tolist())]
+            others = [e.ids for e in self._full.encode_batch_fast(words, add_special_tokens=False)]
+            ids += [np.array(x, np.uint32) for x in others]
+            counts.append(np.array([len(x) for x in others], np.int64))
+        return order, np.concatenate(ids), np.concatenate(counts)
+
+    def encode(self, column: pa.Array) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; null counts as empty."""
-        for at in range(0, len(texts), TEXTS_PER_PASS):
-            split = [(t or "").replace("\n", " ").split(" ") for t in texts[at : at + TEXTS_PER_PASS]]
-            fresh = self._encode(list(set().union(*split) - self._known.keys()))
-            if len(self._known) + len(fresh) <= CACHED_WORDS:
-                self._known.update(fresh)
-                fresh = {}
-            for words in split:
-                if fresh:
-                    yield b"".join([self._known[w] if w in self._known else fresh[w] for w in words])
-                else:
-                    yield b"".join(map(self._known.__getitem__, words))
+        raw, offsets = string_bytes(column)
+        for low, high in passes(offsets, BYTES_PER_PASS):
+            words = hash_words(raw, offsets[low : high + 1], self._classes)
+            hashes, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+            rows = self._rows(raw, words, hashes.tolist(), example)
+            first, count = self._first[rows][which], self._count[rows][which]
+            ends = np.concatenate([[0], np.cumsum(count)])
+            ids = self._ids[np.repeat(first - ends[:-1], count) + np.arange(ends[-1])].astype("<u4", copy=False)
+            bounds = ends[words.bounds].tolist()
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                yield ids[a:b].tobytes()
+
+    def _rows(self, raw: np.ndarray, words: Words, hashes: list[int], example: np.ndarray) -> np.ndarray:
+        """Where the ids of each distinct word lie, after learning the new ones."""
+        rows = np.array([self._known.get(h, -1) for h in hashes], np.int64)
+        new = np.flatnonzero(rows < 0)
+        if len(self._known) + len(new) > CACHED_WORDS:
+            self._forget()
+            new = np.arange(len(hashes))
+        if len(new):
+            at = example[new]
+            low = int(words.starts[0])
+            order, ids, counts = self._encode(raw[low : int(words.ends[-1])], words.starts[at] - low, words.ends[at] - low)
+            rows[new[order]] = len(self._known) + np.arange(len(new))
+            self._known.update((hashes[i], row) for i, row in zip(new.tolist(), rows[new].tolist()))
+            self._first = np.concatenate([self._first, len(self._ids) + np.cumsum(counts) - counts])
+            self._count = np.concatenate([self._count, counts])
+            self._ids = np.concatenate([self._ids, ids])
+        return rows
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
@@ -124,7 +179,7 @@ def token_pieces(
             _tokenizers[key] = WordTokenizer(definition.value)
         for batch in batches:
             rows, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
-            for row, data in enumerate(_tokenizers[key].encode(batch.column(1).to_pylist())):
+            for row, data in enumerate(_tokenizers[key].encode(batch.column(1))):
                 data += end
                 for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                     part = data[at : at + 4 * capacity]
