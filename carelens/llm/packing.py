@@ -26,7 +26,7 @@ CLOSED_GAP = 1 / 64
 #: Times that badly filled bins exchange documents.
 EXCHANGES = 3
 #: Words whose ids a worker keeps (about 150 bytes each) before it starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 #: Bytes of text tokenised together.
 BYTES_PER_PASS = 2 << 20
 
