@@ -19,7 +19,7 @@ def is_blank(c: Column | str) -> Column:
 def is_blank_trimmed(c: Column | str) -> Column:
     """Null, empty or only white space."""
     c = _c(c)
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | ~c.rlike(r"\S")
 
 
 def flag(predicate: Column) -> Column:

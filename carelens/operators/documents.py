@@ -111,7 +111,7 @@ def first_delivery(docs: DataFrame) -> DataFrame:
 
 def key_values(docs: DataFrame) -> DataFrame:
     """'Key: value' lines of each statement's first page; the last repeat wins."""
-    first_page = F.element_at("pages", 1)["text"]
+    first_page = F.try_element_at("pages", F.lit(1))["text"]
     lines = first_delivery(docs).select(
         "filename", F.posexplode(F.split(_strip(F.coalesce(first_page, F.lit(""))), "\n")).alias("pos", "line")
     )
@@ -143,13 +143,13 @@ EOB_DATE_FIELD = ("date_of_service", "Date of Service")
 
 
 def eob_structured(docs: DataFrame) -> DataFrame:
-    """One typed row per statement: text fields, date of service, money."""
+    """One typed row per statement with a first page: text fields, date of service, money."""
     kv = key_values(docs)
     wanted = list(EOB_TEXT_FIELDS.values()) + list(EOB_MONEY_FIELDS.values()) + [EOB_DATE_FIELD[1]]
     fields = kv.filter(F.col("key").isin(wanted)).groupBy("filename").agg(
         *[F.max(F.when(F.col("key") == k, F.col("value"))).alias(k) for k in wanted]
     )
-    parsed = first_delivery(docs).select("filename", "extracted_at")
+    parsed = first_delivery(docs).filter(F.size("pages") > 0).select("filename", "extracted_at")
     rows = parsed.join(fields, "filename", "left")
     return rows.select(
         F.col("filename").alias("source_file"),

@@ -300,9 +300,10 @@ def enrollment_spans(staged: DataFrame, as_of: date = REPORT_DATE) -> DataFrame:
     spans = islands.groupBy("member_id", "_span").agg(
         F.min("seg_start").alias("span_start"),
         F.max("_end").alias("_max_end"),
+        F.bool_or(F.col("seg_end").isNull()).alias("_open"),
         F.count(F.lit(1)).alias("coverage_segments"),
     )
-    span_end = F.when(F.col("_max_end") != open_end, F.col("_max_end"))
+    span_end = F.when(~F.col("_open"), F.col("_max_end"))
     return spans.select(
         "member_id",
         "span_start",

@@ -67,7 +67,7 @@ def lost_zip_zeros(raw: DataFrame, top: int = 20) -> DataFrame:
     """Up to ``top`` (state, zip) examples of zips with 1 to 4 digits."""
     z = F.col("zip_code")
     return (
-        raw.filter(z.rlike(r"^[0-9]{1,4}$") & (z.cast("int") > 0))
+        raw.filter(z.rlike(r"^[0-9]{1,4}$") & (z.try_cast("int") > 0))
         .select("state", "zip_code")
         .distinct()
         .orderBy(F.col("state").asc_nulls_last(), F.col("zip_code").asc_nulls_last())
@@ -125,6 +125,22 @@ def sql_refusal(sql: str, mode: str = "word") -> str | None:
     return None
 
 
+# Functions that call Java code.
+FORBIDDEN_FUNCTIONS = ["java_method", "reflect", "try_reflect"]
+
+
+def _foreign_access(spark: SparkSession, sql: str, view: str) -> str | None:
+    """Why ``sql`` reaches beyond ``view``, judged by its parsed plan, or None."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql).toString()
+    for relation in re.findall(r"UnresolvedRelation \[([^\]]*)\]", plan):
+        if relation.lower() != view.lower():
+            return f"Only the table '{view}' may be read"
+    for function in FORBIDDEN_FUNCTIONS:
+        if re.search(rf"\b{function}\b", re.sub("[`\"]", " ", sql), re.IGNORECASE):
+            return f"Function '{function}' is not allowed"
+    return None
+
+
 def _error_frame(spark: SparkSession, message: str) -> DataFrame:
     return spark.createDataFrame([(message,)], T.StructType([T.StructField("error", T.StringType())]))
 
@@ -143,20 +159,24 @@ def guarded_readonly_sql(
     rows are returned.  A refused or failing query returns one row with an
     ``error`` column instead of raising.
     """
+    text = sql.strip().rstrip(";")
     reason = sql_refusal(sql, mode)
     if reason:
         return _error_frame(spark, reason)
     eligibility.createOrReplaceTempView(view)
     try:
-        result = spark.sql(sql.strip().rstrip(";"))
-        # resolving the schema surfaces analysis errors here, not later
-        fields = result.schema.fields
-    except Exception as exc:  # analysis and parse errors become the error row
+        reason = _foreign_access(spark, text, view)
+        if reason:
+            return _error_frame(spark, reason)
+        result = spark.sql(text)
+        cols = []
+        for f in result.schema.fields:
+            c = F.col(f"`{f.name}`")
+            if isinstance(f.dataType, (T.DoubleType, T.FloatType, T.DecimalType)):
+                c = F.round(c, 2)
+            cols.append(c.alias(f.name))
+        # At most max_rows rows are fetched, so that errors at run time show here too.
+        answer = result.select(*cols).limit(max_rows)
+        return spark.createDataFrame(answer.collect(), answer.schema)
+    except Exception as exc:  # whatever fails becomes the error row
         return _error_frame(spark, str(exc).splitlines()[0])
-    cols = []
-    for f in fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType, T.DecimalType)):
-            c = F.round(c, 2)
-        cols.append(c.alias(f.name))
-    return result.select(*cols).limit(max_rows)

@@ -1,110 +1,53 @@
 """Exact order statistics over a distributed column.
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of the
-column in one final buffer, which does not survive very large inputs.
-``exact_quantiles`` finds the needed order statistics by narrowing: each
-round computes pivots with ``approx_percentile`` over the values still in
-play for every wanted rank, counts values below and at each pivot in a
-single aggregation, and keeps only the interval that holds each rank.
-Once at most ``collect_limit`` values remain in a rank's interval, those
-values are fetched and the rank is read directly.  Every round is one or
-two aggregations over the data for all ranks together; only counts,
-pivots and the bounded remainders reach the driver.
+column in one final buffer, which does not survive very large inputs.  Here
+equal values are counted first, the counts are range-partitioned by value,
+and each rank is read inside the one partition that holds it.  Only one
+total per partition and the answers reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.session import checkpoint_root
 
-def _in_range(v: Column, lo: float | None, hi: float | None) -> Column:
-    cond = v.isNotNull()
-    if lo is not None:
-        cond = cond & (v > F.lit(lo))
-    if hi is not None:
-        cond = cond & (v < F.lit(hi))
-    return cond
 
-
-def kth_smallest_many(
-    df: DataFrame,
-    column: str,
-    ranks: list[int],
-    collect_limit: int = 200_000,
-    pivots: int = 64,
-) -> dict[int, float]:
+def kth_smallest_many(df: DataFrame, column: str, ranks: list[int]) -> dict[int, float]:
     """Values at the given 0-based ranks among the non-null values of ``column``."""
-    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    v = F.col("v")
-    # per rank: (lo, hi, values at or below lo) -- the open interval still in play
-    state: dict[int, tuple[float | None, float | None, int]] = {k: (None, None, 0) for k in set(ranks)}
-    answers: dict[int, float] = {}
-    while state:
-        keys = sorted(state)
-        sizes = values.agg(
-            *[F.count_if(_in_range(v, state[k][0], state[k][1])).alias(f"n{i}") for i, k in enumerate(keys)]
-        ).first()
-        small = [k for i, k in enumerate(keys) if sizes[f"n{i}"] <= collect_limit]
-        large = [k for k in keys if k not in small]
-        if small:
-            windows = F.lit(False)
-            for k in small:
-                windows = windows | _in_range(v, state[k][0], state[k][1])
-            fetched = sorted(r[0] for r in values.filter(windows).collect())
-            for k in small:
-                lo, hi, below = state.pop(k)
-                inside = [x for x in fetched if (lo is None or x > lo) and (hi is None or x < hi)]
-                answers[k] = inside[k - below]
-        if not large:
-            break
-        probs = [(i + 1) / (pivots + 1) for i in range(pivots)]
-        cut_rows = values.agg(
-            *[
-                F.approx_percentile(F.when(_in_range(v, state[k][0], state[k][1]), v), probs, 10_000).alias(f"c{i}")
-                for i, k in enumerate(large)
-            ]
-        ).first()
-        cuts = {k: sorted(set(cut_rows[f"c{i}"])) for i, k in enumerate(large)}
-        aggs = []
-        for i, k in enumerate(large):
-            window = _in_range(v, state[k][0], state[k][1])
-            for j, c in enumerate(cuts[k]):
-                aggs.append(F.count_if(window & (v < F.lit(c))).alias(f"lt_{i}_{j}"))
-                aggs.append(F.count_if(window & (v <= F.lit(c))).alias(f"le_{i}_{j}"))
-        counts = values.agg(*aggs).first()
-        for i, k in enumerate(large):
-            lo, hi, below = state[k]
-            target = k - below
-            new_lo, new_hi, passed = lo, hi, 0
-            found = None
-            for j, c in enumerate(cuts[k]):
-                lt, le = counts[f"lt_{i}_{j}"], counts[f"le_{i}_{j}"]
-                if lt <= target < le:
-                    found = float(c)
-                    break
-                if target < lt:
-                    new_hi = c
-                    break
-                new_lo, passed = c, le
-            if found is not None:
-                answers[k] = found
-                del state[k]
-            else:
-                state[k] = (new_lo, new_hi, below + passed)
-    return answers
-
-
-def kth_smallest(df: DataFrame, column: str, k: int, collect_limit: int = 200_000, pivots: int = 64) -> float:
+    checkpoint_root(df.sparkSession)
+    values = df.select(F.col(column).cast("double").alias("v")).filter("v is not null")
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("n")).repartitionByRange("v")
+    # Range bounds are sampled, so the partitions are fixed before they are read twice.
+    counts = counts.withColumn("part", F.spark_partition_id()).checkpoint()
+    totals = counts.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect()
+    running = F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    wanted, starts, below = F.array().cast("array<bigint>"), F.lit(0), 0
+    parts = []
+    for total in totals:
+        inside = [k for k in set(ranks) if below <= k < below + total.n]
+        if inside:
+            parts.append(total.part)
+            ranks_here = F.array(*(F.lit(k - below) for k in inside))
+            hits = F.filter(ranks_here, lambda k: (k >= F.col("upto") - F.col("n")) & (k < F.col("upto")))
+            hits = F.transform(hits, lambda k: k.cast("bigint") + F.col("below"))
+            wanted = F.when(F.col("part") == total.part, hits).otherwise(wanted)
+            starts = F.when(F.col("part") == total.part, F.lit(below)).otherwise(starts)
+        below += total.n
+    found = counts.filter(F.col("part").isin(parts)).withColumns({"upto": running, "below": starts.cast("bigint")})
+    return {row.rank: row.v for row in found.select("v", F.explode(wanted).alias("rank")).collect()}
+
+
+def kth_smallest(df: DataFrame, column: str, k: int) -> float:
     """The value at 0-based rank ``k`` among the non-null values of ``column``."""
-    return kth_smallest_many(df, column, [k], collect_limit, pivots)[k]
+    return kth_smallest_many(df, column, [k])[k]
 
 
-def exact_quantiles(
-    df: DataFrame, column: str, probs: list[float], collect_limit: int = 200_000
-) -> list[float | None]:
+def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
     """Linear-interpolated quantiles (position p * (n - 1) in sorted order)."""
     n = df.filter(F.col(column).isNotNull()).count()
     if n == 0:
@@ -114,6 +57,5 @@ def exact_quantiles(
         h = p * (n - 1)
         lo_rank = math.floor(h)
         spots.append((h, lo_rank, min(lo_rank + 1, n - 1)))
-    wanted = sorted({r for _, a, b in spots for r in (a, b)})
-    at = kth_smallest_many(df, column, wanted, collect_limit)
+    at = kth_smallest_many(df, column, sorted({r for _, a, b in spots for r in (a, b)}))
     return [at[a] + (h - a) * (at[b] - at[a]) for h, a, b in spots]

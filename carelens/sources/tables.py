@@ -8,6 +8,9 @@ and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -148,6 +151,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def if_exists(load: Callable[[], DataFrame]) -> DataFrame | None:
+    """The loaded table, or None if its path does not exist; any other error is raised."""
+    try:
+        return load()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one delivered table with its declared schema."""
     reader = spark.read

@@ -12,7 +12,7 @@ from carelens.functions.dates import whole_years
 from carelens.functions.refdata import REPORT_DATE
 from carelens.operators import eligibility as elig
 from carelens.operators.quality import contract_gate
-from carelens.sources.tables import ELIGIBILITY_RAW
+from carelens.sources.tables import ELIGIBILITY_RAW, if_exists
 
 ORDER_COLS = ["_file_loaded", "_file", "_has_eff", "_eff", "_line"]
 
@@ -35,7 +35,7 @@ def process_eligibility_batch(
     bad = gated.filter((F.col("gate") == "quarantine") | F.col("file_fatal"))
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
     good = gated.filter((F.col("gate") == "good") & ~F.col("file_fatal"))
-    files = good.groupBy("source_file").agg(F.max("loaded_at").alias("_file_loaded"))
+    files = gated.groupBy("source_file").agg(F.max("loaded_at").alias("_file_loaded"))
     staged = elig.stage_members(good.join(files, "source_file"), keep=("_file_loaded",))
     keyed = staged.select(
         "*",
@@ -85,10 +85,7 @@ def run_eligibility_upsert(
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return if_exists(lambda: spark.read.parquet(path))
 
 
 def stored_rows(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators import documents as docs
-from carelens.sources.tables import PARSED_DOCUMENTS
+from carelens.sources.tables import PARSED_DOCUMENTS, if_exists
 
 
 def _stored(spark: SparkSession, path: str, below_batch: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return None
-    return df.filter(F.col("batch_id") < below_batch)
+    df = if_exists(lambda: spark.read.parquet(path))
+    return None if df is None else df.filter(F.col("batch_id") < below_batch)
 
 
 def process_statement_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:

@@ -11,24 +11,23 @@ from carelens.plans import anomaly as jobs
 from carelens.plans.common import table
 
 
-@pytest.mark.parametrize("limit", [10, 200_000])
-def test_exact_quantiles_match_numpy_linear(spark, limit):
+def test_exact_quantiles_match_numpy_linear(spark):
     rng = np.random.default_rng(7)
     values = [float(v) for v in rng.lognormal(5, 2, 700).round(2)] + [0.0] * 300 + [None] * 50 + [12.5] * 40
     df = spark.createDataFrame([(v,) for v in values], "x double")
     probs = [0.0, 0.25, 0.5, 0.75, 0.95, 1.0]
-    got = exact_quantiles(df, "x", probs, collect_limit=limit)
+    got = exact_quantiles(df, "x", probs)
     present = np.array([v for v in values if v is not None])
     want = np.quantile(present, probs)
     assert np.allclose(got, want)
 
 
-def test_kth_smallest_narrows_with_heavy_duplicates(spark):
+def test_kth_smallest_with_heavy_duplicates(spark):
     values = [1.0] * 500 + [2.0] * 10 + [3.0] * 490
     df = spark.createDataFrame([(v,) for v in values], "x double")
     ordered = sorted(values)
     for k in (0, 499, 500, 509, 510, 999):
-        assert kth_smallest(df, "x", k, collect_limit=20, pivots=8) == ordered[k]
+        assert kth_smallest(df, "x", k) == ordered[k]
 
 
 def test_exact_quantiles_empty_column(spark):
@@ -110,7 +109,7 @@ def test_risk_tiers_and_flagged_claims_laws(spark, sf001):
 
 
 def test_planted_claim_spikes_are_flagged_and_their_members_found(spark, sf001):
-    from carelens.operators.faults import inject_claim_spikes
+    from tests.faults import inject_claim_spikes
 
     claims = table(spark, sf001, "medical_claims")
     spiked, members = inject_claim_spikes(claims, seed=3, members=15, lines_per_member=3)

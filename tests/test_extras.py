@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelens.functions.refdata import REPORT_DATE
 from carelens.operators import quality
 from carelens.operators.eligibility import clean_roster, clean_roster_step_counts
-from carelens.operators.faults import inject_eligibility_defects
+from tests.faults import inject_eligibility_defects
 from carelens.operators.privacy import generalise_phi
 from carelens.plans.common import table
 from carelens.sources.documents import read_parsed_json

@@ -89,7 +89,7 @@ def test_eligibility_upsert_equals_batch_rule(spark, sf001, tmp_path):
     streamed = current_roster(spark, out)
     gated = contract_gate(raw, REPORT_DATE)
     good = gated.filter((F.col("gate") == "good") & ~F.col("file_fatal"))
-    files = good.groupBy("source_file").agg(F.max("loaded_at").alias("fl"))
+    files = gated.groupBy("source_file").agg(F.max("loaded_at").alias("fl"))
     staged = elig.stage_members(good.join(files, "source_file"), keep=("fl",))
     from pyspark.sql import Window
 
