@@ -257,9 +257,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         last = turn == EXCHANGES or (tasks == 1 and turn > 0)
 
         def run(batches: Iterator[pa.RecordBatch], turn: int = turn, last: bool = last) -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(batches, schema=None) if (batches := list(batches)) else None
-            if table is None or not table.num_rows:
+            batches = [b for b in batches if b.num_rows]
+            if not batches:
                 return
+            table = pa.Table.from_batches(batches)
             lengths = table["length"].to_numpy()
             if lengths.min() < 1 or lengths.max() > capacity:
                 raise ValueError(f"lengths must lie between 1 and {capacity}")

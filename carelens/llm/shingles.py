@@ -39,8 +39,12 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
 
 def whitespace_classes() -> np.ndarray:
-    """Byte table: the byte itself with A-Z lower-cased, 0 for white space."""
+    """Byte table: the byte itself with A-Z lower-cased, 0 for white space.
+
+    A zero byte is part of a word, so it gets a value that UTF-8 never has.
+    """
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 0xFF
     table[ord("A") : ord("Z") + 1] += 32
     table[list(WHITE_SPACE)] = 0
     return table
