@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from datetime import date
 
 from pyspark.sql import Column
@@ -53,3 +54,9 @@ def fractional_age(born: Column | str | date, at: Column | str | date) -> Column
 def month_start(c: Column | str) -> Column:
     """First day of the month of a date, as a date."""
     return F.trunc(col_or_date(c), "month")
+
+
+def add_months(day: date, months: int) -> date:
+    """The same day of another month, or that month's last day if it is shorter."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))

@@ -39,3 +39,19 @@ def money_to_double(c: Column | str) -> Column:
         cleaned.rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"),
         F.trim(cleaned).try_cast("double"),
     )
+
+
+# A comma and the field after it: in double quotes, where "" stands for ", or up to the next comma.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"[^,]*|[^,]*)'
+
+
+def csv_fields(line: Column | str) -> Column:
+    """Fields of one CSV line as an array of text; quotes around a field are taken off."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), _c(line)), F.lit(_CSV_FIELD), F.lit(1))
+    return F.transform(
+        fields,
+        lambda f: F.when(
+            f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
+            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
+        ).otherwise(f),
+    )

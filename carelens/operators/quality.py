@@ -182,6 +182,16 @@ def expectation_summary(results: DataFrame, max_listed: int = 5) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 FATAL_RULES = ("mem_id_missing", "mem_id_duplicate")
+#: All row rules of the contract.
+CONTRACT_ROW_RULES = (
+    "child_age", "dob_invalid", "effective_invalid", "mem_id_duplicate", "mem_id_missing",
+    "subscriber_missing", "termination_invalid", "value_set", "zip_format",
+)
+#: Columns that the contract wants filled.
+CONTRACT_FILLED = (
+    "mem_id", "dob", "email", "phone", "zip_code", "first_name", "last_name", "state", "effective_date",
+    "termination_date", "covered_relation", "plan_type", "metal_level", "coverage_tier", "monthly_premium",
+)
 
 
 def contract_gate(raw: DataFrame, as_of: date = REPORT_DATE) -> DataFrame:
@@ -586,3 +596,47 @@ def load_volume(
         hours.alias("hours_since_prev"),
         (hours <= fresh_hours).alias("fresh"),
     )
+
+
+def contract_scorecard(checked: DataFrame) -> DataFrame:
+    """Score every delivered file against the contract's minimum shares.
+
+    ``checked`` is the output of ``contract_gate``.  Checks are 'filled'
+    columns, 'type' of the text columns (blanks pass) and each row 'rule'.
+    All of them are counted in one aggregation per file.
+    """
+    premium = F.col("monthly_premium").rlike(r"^[+-]?[0-9]{1,8}(\.[0-9]{1,2})?$")
+    types = {"dob": parse_iso_date("dob").isNotNull(), "effective_date": parse_iso_date("effective_date").isNotNull(), "monthly_premium": premium}
+    checks = [("filled", c, *COMPLETENESS_RULES.get(c, (100.0, False)), ~is_blank(c)) for c in CONTRACT_FILLED]
+    checks += [("type", c, 100.0, False, is_blank(c) | ok) for c, ok in types.items()]
+    checks += [("rule", r, 100.0, r in FATAL_RULES, ~F.array_contains("failed", r)) for r in CONTRACT_ROW_RULES]
+    per_file = checked.groupBy("source_file").agg(
+        F.count("*").alias("rows"), *[F.count_if(ok).alias(f"{kind}_{item}") for kind, item, _, _, ok in checks]
+    )
+    scores = [
+        F.struct(
+            F.lit(kind).alias("kind"),
+            F.lit(item).alias("item"),
+            F.col(f"{kind}_{item}").alias("passed"),
+            F.lit(minimum).alias("minimum"),
+            F.lit(fatal).alias("fatal"),
+        )
+        for kind, item, minimum, fatal, _ in checks
+    ]
+    return per_file.select("source_file", "rows", F.inline(F.array(*scores))).select(
+        "source_file",
+        "kind",
+        "item",
+        "rows",
+        "passed",
+        (F.col("passed") / F.col("rows") * 100).alias("pct_ok"),
+        "minimum",
+        "fatal",
+        (F.col("passed") * 100 >= F.col("minimum") * F.col("rows")).alias("met"),
+    )
+
+
+def contract_breaches(scorecard: DataFrame) -> DataFrame:
+    """Files that miss a fatal check, with the checks they miss."""
+    missed = F.array_sort(F.collect_set(F.concat_ws(" ", "kind", "item")))  # at most one per check
+    return scorecard.filter("fatal and not met").groupBy("source_file").agg(missed.alias("breaches"))

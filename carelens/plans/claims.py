@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelens.functions.refdata import REPORT_DATE
+from carelens.operators import care_gaps, coverage
 from carelens.operators import claims as ops
 from carelens.operators import eligibility as elig
+from carelens.operators.omop import load_code_seed
 from carelens.plans.common import member_attributes, staged, table
 
 PLAN_COLUMNS = ["plan_type", "metal_level", "state"]
@@ -101,3 +104,35 @@ def continuous_enrollment(spark: SparkSession, data_dir: str, as_of: date = REPO
     """Continuous enrollment in the last full calendar year before ``as_of``."""
     spans = elig.enrollment_spans(staged(spark, data_dir), as_of)
     return elig.continuous_enrollment(spans, as_of.year - 1)
+
+
+def medical_loss_ratio(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Share of earned premium paid out for care, per employer group and year."""
+    months = coverage.covered_months(table(spark, data_dir, "eligibility_raw"), as_of)
+    return coverage.medical_loss_ratio(table(spark, data_dir, "medical_claims"), months)
+
+
+def claim_cost_drivers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Cost per member month of each service, split into use and price against a year before."""
+    months = coverage.covered_months(table(spark, data_dir, "eligibility_raw"), as_of)
+    return coverage.claim_cost_drivers(table(spark, data_dir, "medical_claims"), months)
+
+
+def post_discharge_follow_up(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Share of hospital discharges followed by an office visit within 7 and 30 days."""
+    plans = member_attributes(spark, data_dir, as_of, ["plan_type"])
+    return care_gaps.post_discharge_follow_up(table(spark, data_dir, "medical_claims"), plans, as_of)
+
+
+def hcc_recapture_gaps(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Risk conditions of active members documented last year, with their first record this year."""
+    active = member_attributes(spark, data_dir, as_of, ["coverage_termination_date"]).filter(
+        F.col("coverage_termination_date").isNull() | (F.col("coverage_termination_date") >= F.lit(as_of))
+    )
+    return care_gaps.hcc_recapture_gaps(
+        table(spark, data_dir, "medical_claims"),
+        table(spark, data_dir, "claim_diagnoses"),
+        load_code_seed(table(spark, data_dir, "code_seed_lines")),
+        active,
+        as_of,
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.functions.refdata import ELIGIBILITY_FIELDS, REPORT_DATE
 from carelens.operators import eligibility as elig
 from carelens.operators import questions as q
-from carelens.operators import quality
+from carelens.operators import identity, quality
 from carelens.operators.intake import rows_per_file
 from carelens.operators.privacy import minimise_phi
 from carelens.operators.schema import reconcile_to_contract
@@ -86,6 +86,11 @@ def eligibility_schema_reconcile(spark: SparkSession, data_dir: str) -> DataFram
     return reconcile_to_contract(_raw(spark, data_dir))
 
 
+def member_identity_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which person was delivered under which member ids, and which ids several persons share."""
+    return identity.member_identity_crosswalk(_raw(spark, data_dir))
+
+
 def ask_missing_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many members are missing an email."""
     return q.missing_email(_raw(spark, data_dir))

@@ -12,7 +12,7 @@ from carelens.operators.questions import guarded_readonly_sql, sql_refusal
 from carelens.plans import eligibility as jobs
 from carelens.plans.common import table
 from carelens.plans.eligibility_runs import run_batch
-from carelens.plans.storage import current_version, store_partitioned, upsert_by_key
+from carelens.plans.storage import current_version, read_partitioned, store_partitioned, upsert_by_key
 from carelens.sources.eligibility_files import (
     SourceFileError,
     load_eligibility_files,
@@ -92,7 +92,7 @@ def test_partitioned_store_rewrites_only_lookback(spark, sf001, tmp_path):
     recent = staged.filter(F.col("coverage_effective_date") >= F.lit(dt.date(2026, 1, 1)))
     # a lookback run with only part of the recent rows replaces recent days only
     store_partitioned(recent.limit(5), path, as_of, full_refresh=False)
-    stored = spark.read.schema(staged.schema).parquet(path)
+    stored = read_partitioned(spark, path, staged.schema)
     old = stored.filter(F.col("coverage_effective_date") < F.lit(dt.date(2025, 12, 25))).count()
     expect_old = staged.filter(
         (F.col("coverage_effective_date") < F.lit(dt.date(2025, 12, 25)))
