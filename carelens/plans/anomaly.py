@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens.operators import anomaly as A
 from carelens.plans.common import table
 from carelens.session import run_folder
-from carelens.sources.sinks import write_csv
+from carelens.sources.sinks import write_csv, write_table
 
 SEED = 42
 
@@ -62,20 +62,28 @@ class AnomalyRun:
 
     Parts are computed on first use and then shared, so the forest is
     trained once per run and a caller asking only for the risk report does
-    not compute the interquartile fences.
+    not compute the interquartile fences.  With a folder ``out``, shared
+    parts are written there once and read back wherever they are used.
     """
 
-    def __init__(self, claims: DataFrame, seed: int = SEED):
+    def __init__(self, claims: DataFrame, seed: int = SEED, out: str | None = None):
         self.claims = claims
         self.seed = seed
+        self.out = out
+
+    def _kept(self, part: DataFrame, name: str) -> DataFrame:
+        if self.out is None:
+            return part
+        write_table(part, f"{self.out}/{name}")
+        return part.sparkSession.read.parquet(f"{self.out}/{name}")
 
     @cached_property
     def features(self) -> DataFrame:
-        return A.member_features(self.claims)
+        return self._kept(A.member_features(self.claims), "member_features")
 
     @cached_property
     def claim_z(self) -> DataFrame:
-        return A.zscore_flags(self.claims)
+        return A.zscore_flags(self.claims) if self.out is None else self.claim_iqr
 
     @cached_property
     def fences(self) -> DataFrame:
@@ -83,7 +91,7 @@ class AnomalyRun:
 
     @cached_property
     def claim_iqr(self) -> DataFrame:
-        return A.iqr_flags(self.claims, self.fences)
+        return self._kept(A.iqr_flags(A.zscore_flags(self.claims), self.fences), "claim_flags")
 
     @cached_property
     def utilization(self) -> DataFrame:
@@ -91,16 +99,15 @@ class AnomalyRun:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return A.forest_labels(self.features, seed=self.seed)
+        return self._kept(A.forest_labels(self.features, seed=self.seed), "member_labels")
 
     @cached_property
     def tiers(self) -> DataFrame:
-        return A.risk_tiers(self.features, self.utilization, self.labels, self.claim_z)
+        return self._kept(A.risk_tiers(self.features, self.utilization, self.labels, self.claim_z), "member_tiers")
 
     @cached_property
     def flagged(self) -> DataFrame:
-        line_flags = A.iqr_flags(self.claim_z, self.fences)
-        return A.flagged_claims(line_flags, self.utilization, self.labels)
+        return A.flagged_claims(self.claim_iqr, self.utilization, self.labels)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -136,8 +143,8 @@ def claims_anomaly_run(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     a new folder under the session's checkpoint root; the summary row is
     returned.
     """
-    run = AnomalyRun(_claims(spark, data_dir), seed=seed)
     out = run_folder(spark, "claims-anomaly")
+    run = AnomalyRun(_claims(spark, data_dir), seed=seed, out=out)
     write_csv(run.flagged, f"{out}/flagged_claims")
     write_csv(run.tiers, f"{out}/member_risk_report")
     return run.summary
