@@ -28,7 +28,7 @@ EXCHANGES = 3
 #: Words whose ids a worker keeps (about 150 bytes each) before it starts anew.
 CACHED_WORDS = 600_000
 #: Bytes of text tokenised together.
-BYTES_PER_PASS = 2 << 20
+BYTES_PER_PASS = 1 << 20
 
 #: Plain words that the model gets in one text.
 WORDS_PER_RUN = 128

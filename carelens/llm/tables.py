@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
 from collections.abc import Callable, Iterator
 
@@ -30,10 +31,36 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _give_back_memory() -> None:
+    """Return freed memory to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    library = ctypes.CDLL(None)
+    if hasattr(library, "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` with batches of bounded size; the session keeps that bound."""
+    """``mapInArrow`` with batches of bounded size; the session keeps that bound.
+
+    Spark keeps its Python workers for later tasks, so they give back what
+    they no longer use: after every few megabytes of input and at the end.
+    """
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return rows.mapInArrow(function, schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for batch in batches:
+            yield batch
+            done += batch.nbytes
+            if done >= BATCH_BYTES:
+                _give_back_memory()
+                done = 0
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(read(batches))
+        _give_back_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def partitions_for(rows: int, rows_per_partition: int) -> int:
