@@ -20,8 +20,8 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 #: Words with a digit, which may be identifiers that no pattern knows.
-UNKNOWN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-#: Characters before an identifier in which its two context words are looked for.
+UNKNOWN = r"(?<![^\s\p{Z}])[^\s\p{Z}0-9]*+[0-9][^\s\p{Z}]*+"
+#: Characters before an identifier in which its context words are looked for; a word that starts before them is none.
 CONTEXT_CHARS = 48
 
 #: A context needs this many different identifiers of a kind that the patterns know ...
@@ -31,8 +31,16 @@ LEAST_CONFIDENCE = 0.9
 ROUNDS = 3
 
 
+def _contexts(before: Column) -> Column:
+    """The last word and the last two words on the line that ``before`` ends in, in lower case."""
+    whole = F.when(F.length(before) < CONTEXT_CHARS, before).otherwise(F.regexp_replace(before, r"^[^\s\p{Z}]++", ""))
+    line = F.substring_index(F.translate(whole, "\r\u2028\u2029", "\n\n\n"), "\n", -1)
+    words = F.trim(F.regexp_replace(F.lower(line), r"[\s\p{Z}]++", " "))
+    return F.array_remove(F.array_distinct(F.array(*(F.substring_index(words, " ", -n) for n in (1, 2)))), "")
+
+
 def _occurrences(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """Matches with ``start``, ``end`` (in characters), ``value`` and the two words before as ``context``."""
+    """Matches with ``start``, ``end`` (in characters), ``value`` and the words before as ``contexts``."""
 
     def found(kind: str, pattern: str) -> Column:
         gaps = F.transform(F.split("text", pattern, -1), lambda g: F.struct(F.length(g).alias("skip"), F.right(g, F.lit(CONTEXT_CHARS)).alias("before")))
@@ -43,8 +51,11 @@ def _occurrences(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
     each = kinds.filter(F.size("k.found") > 1).select("id", "row", "k.kind", F.posexplode("k.found").alias("at", "f")).filter("f.value is not null")
     order = Window.partitionBy("row", "kind").orderBy("at")
     end = F.sum(F.col("f.gap.skip") + F.length("f.value")).over(order)
-    context = F.lower(F.regexp_extract("f.gap.before", r"(?<!\S)(\S++\s++\S++)\s*+$", 1))
-    return each.select("id", "kind", (end - F.length("f.value")).alias("start"), end.alias("end"), F.col("f.value").alias("value"), context.alias("context"))
+    # Two words before a match may themselves be matches, so the text goes back over two of them.
+    earlier = [F.coalesce(F.lag(part, n).over(order), F.lit("")) for n in (2, 1) for part in ("f.gap.before", "f.value")]
+    before = F.right(F.concat(*earlier, "f.gap.before"), F.lit(CONTEXT_CHARS))
+    placed = each.select("id", "row", "kind", (end - F.length("f.value")).alias("start"), end.alias("end"), F.col("f.value").alias("value"), before.alias("before"))
+    return placed.withColumn("contexts", _contexts(F.col("before"))).drop("before")
 
 
 def _digits(value: Column) -> Column:
@@ -75,30 +86,35 @@ def known_identifiers(texts: DataFrame) -> DataFrame:
 def learned_identifiers(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Unknown identifiers in contexts that nearly always precede known ones of a kind.
 
+    A context is the word or the two words before an identifier on its line.
     Contexts and identifiers form a graph for each kind.  Known identifiers
-    have confidence 1, others start at 0.  In every round a context gets the
-    mean confidence of its different identifiers, and an unknown identifier
-    the mean of its contexts.
+    have confidence 1, or 0 if they are of another kind; unknown ones start
+    at 0.  In every round a context gets the mean confidence of its different
+    identifiers, and an unknown identifier the mean of its contexts.
     """
     unknown = _occurrences(texts, {"unknown": UNKNOWN})
     value = F.regexp_replace("value", r"[^\p{L}0-9]++$", "")
-    unknown = unknown.withColumn("value", value).withColumn("end", F.col("start") + F.length("value")).filter("context <> '' and value <> ''")
+    unknown = unknown.withColumn("value", value).withColumn("end", F.col("start") + F.length("value")).filter("size(contexts) > 0 and value <> ''")
     spans = known.select("id", F.col("start").alias("_start"), F.col("end").alias("_end"))
     unknown = written(unknown.join(spans, (unknown.id == spans.id) & (F.col("start") < F.col("_end")) & (F.col("_start") < F.col("end")), "left_anti"), "personal-data-unknown")
 
-    seeds = known.filter("context <> ''").select("kind", "context", "value").distinct()
-    contexts = seeds.groupBy("kind", "context").count().filter(F.col("count") >= LEAST_SEEDS).drop("count")
-    seeds = seeds.join(contexts, ["kind", "context"]).withColumn("confidence", F.lit(1.0))
-    others = unknown.select("context", "value").distinct().join(contexts, "context").select("kind", "context", "value", F.lit(0.0).alias("confidence"))
-    graph = written(seeds.unionByName(others.join(seeds, ["kind", "context", "value"], "left_anti")).withColumn("seed", F.col("confidence") == 1), "personal-data-contexts")
+    every = known.unionByName(unknown.withColumn("kind", F.lit(None).cast("string")))
+    pairs = every.select("kind", "value", F.explode("contexts").alias("context")).groupBy("context", "value").agg(F.max("kind").alias("known_kind"))
+    pairs = written(pairs, "personal-data-pairs")
+    seeded = pairs.filter("known_kind is not null").groupBy(F.col("known_kind").alias("kind"), "context").count().filter(F.col("count") >= LEAST_SEEDS).drop("count")
+    seed = F.col("known_kind").isNotNull()
+    confidence = F.when(seed & (F.col("known_kind") == F.col("kind")), 1.0).otherwise(0.0)
+    graph = written(pairs.join(seeded, "context").select("kind", "context", "value", seed.alias("seed"), confidence.alias("confidence")), "personal-data-contexts")
     for turn in range(ROUNDS):
         believed = graph.groupBy("kind", "context").agg(F.avg("confidence").alias("_context"))
         if turn + 1 < ROUNDS:
             scored = graph.join(believed, ["kind", "context"])
             mean = scored.groupBy("kind", "value").agg(F.avg("_context").alias("_value"))
-            graph = graph.join(mean, ["kind", "value"]).withColumn("confidence", F.when(F.col("seed"), 1.0).otherwise(F.col("_value"))).drop("_value")
-    best = believed.filter(F.col("_context") >= LEAST_CONFIDENCE).groupBy("context").agg(F.max_by("kind", F.struct("_context", "kind")).alias("kind"))
-    return unknown.drop("kind").join(best, "context").select(known.columns)
+            graph = graph.join(mean, ["kind", "value"]).withColumn("confidence", F.when(F.col("seed"), F.col("confidence")).otherwise(F.col("_value"))).drop("_value")
+    best = written(believed.filter(F.col("_context") >= LEAST_CONFIDENCE), "personal-data-believed")
+    place = ["id", "row", "start", "end", "value"]
+    found = unknown.select(*place, F.explode("contexts").alias("context")).join(best, "context")
+    return found.groupBy(*place).agg(F.max_by("kind", F.struct("_context", "kind")).alias("kind"))
 
 
 def _summary(spans: DataFrame, name: str) -> DataFrame:
@@ -123,7 +139,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     known = written(known_identifiers(texts), "personal-data-known")
-    spans = known.unionByName(learned_identifiers(texts, known))
+    spans = known.drop("contexts").unionByName(learned_identifiers(texts, known))
     counts = known.groupBy("id").agg(*(F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in KINDS))
     found = _summary(spans, "spans").join(_summary(known, "base"), "id", "left").join(counts, "id", "left")
     return texts.select("id").join(found, "id", "left").select(

@@ -175,6 +175,14 @@ def test_contexts_of_known_identifiers_reveal_unknown_ones(spark):
     assert got[99].spans == "phone:15:24" and got[99].n_phone == 0
 
 
+def test_contexts_are_words_on_the_line_before_an_identifier(spark):
+    # Made-up phone numbers after a label that starts the line or the text, or after a word with a digit.
+    rows = [(i, f"{WORDS[i]}\nTel: +1 555 010 {1000 + i}\ncall line{i} \t on +1 555 011 {1000 + i}") for i in range(60)]
+    rows += [(97, "Tel: 555-0197x"), (98, "other words\nTel:\u00a0\u00a0555-0198x"), (99, "call line2 on 555-1234"), (100, "Tel:\n555-0199x")]
+    got = {r.doc_id: r.spans for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(97, 101)] == ["phone:5:14", "phone:18:27", "phone:14:22", ""]
+
+
 def test_languages_of_mixed_texts(spark, no_docs):
     english, german = "the cat and the other thing that they thought with ", "der hund und die schönen dinge nicht ich auch schlecht "
     rows = [(i, english * 5, "en") for i in range(20)] + [(i, german * 5, "de") for i in range(20, 40)]
