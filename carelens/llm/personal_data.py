@@ -83,6 +83,25 @@ def known_identifiers(texts: DataFrame) -> DataFrame:
     return _occurrences(texts, PATTERNS).filter(valid)
 
 
+def _believed(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Contexts with high confidence, and the unknown identifiers (``value``, ``_kind``) that have it too.
+
+    ``pairs`` has each ``context`` and ``value`` that occur together, with
+    the identifier's ``known_kind`` or null.
+    """
+    seeded = pairs.filter("known_kind is not null").groupBy(F.col("known_kind").alias("kind"), "context").count().filter(F.col("count") >= LEAST_SEEDS).drop("count")
+    seed = F.col("known_kind").isNotNull()
+    confidence = F.when(seed & (F.col("known_kind") == F.col("kind")), 1.0).otherwise(0.0)
+    graph = written(pairs.join(seeded, "context").select("kind", "context", "value", seed.alias("seed"), confidence.alias("confidence")), "personal-data-contexts")
+    for turn in range(ROUNDS):
+        believed = graph.groupBy("kind", "context").agg(F.avg("confidence").alias("_context"))
+        mean = graph.join(believed, ["kind", "context"]).groupBy("kind", "value").agg(F.avg("_context").alias("_value"), F.first("seed").alias("_seed"))
+        if turn + 1 < ROUNDS:
+            graph = graph.join(mean.drop("_seed"), ["kind", "value"]).withColumn("confidence", F.when(F.col("seed"), F.col("confidence")).otherwise(F.col("_value"))).drop("_value")
+    identifiers = mean.filter(~F.col("_seed") & (F.col("_value") >= LEAST_CONFIDENCE)).groupBy("value").agg(F.max_by("kind", F.struct("_value", "kind")).alias("_kind"))
+    return written(believed.filter(F.col("_context") >= LEAST_CONFIDENCE), "personal-data-believed"), written(identifiers, "personal-data-found")
+
+
 def learned_identifiers(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Unknown identifiers in contexts that nearly always precede known ones of a kind.
 
@@ -91,6 +110,9 @@ def learned_identifiers(texts: DataFrame, known: DataFrame) -> DataFrame:
     have confidence 1, or 0 if they are of another kind; unknown ones start
     at 0.  In every round a context gets the mean confidence of its different
     identifiers, and an unknown identifier the mean of its contexts.
+
+    Unknown identifiers that end with high confidence then count as known, and
+    contexts are derived again from all of them, until no more are added.
     """
     unknown = _occurrences(texts, {"unknown": UNKNOWN})
     value = F.regexp_replace("value", r"[^\p{L}0-9]++$", "")
@@ -101,19 +123,16 @@ def learned_identifiers(texts: DataFrame, known: DataFrame) -> DataFrame:
     every = known.unionByName(unknown.withColumn("kind", F.lit(None).cast("string")))
     pairs = every.select("kind", "value", F.explode("contexts").alias("context")).groupBy("context", "value").agg(F.max("kind").alias("known_kind"))
     pairs = written(pairs, "personal-data-pairs")
-    seeded = pairs.filter("known_kind is not null").groupBy(F.col("known_kind").alias("kind"), "context").count().filter(F.col("count") >= LEAST_SEEDS).drop("count")
-    seed = F.col("known_kind").isNotNull()
-    confidence = F.when(seed & (F.col("known_kind") == F.col("kind")), 1.0).otherwise(0.0)
-    graph = written(pairs.join(seeded, "context").select("kind", "context", "value", seed.alias("seed"), confidence.alias("confidence")), "personal-data-contexts")
-    for turn in range(ROUNDS):
-        believed = graph.groupBy("kind", "context").agg(F.avg("confidence").alias("_context"))
-        if turn + 1 < ROUNDS:
-            scored = graph.join(believed, ["kind", "context"])
-            mean = scored.groupBy("kind", "value").agg(F.avg("_context").alias("_value"))
-            graph = graph.join(mean, ["kind", "value"]).withColumn("confidence", F.when(F.col("seed"), F.col("confidence")).otherwise(F.col("_value"))).drop("_value")
-    best = written(believed.filter(F.col("_context") >= LEAST_CONFIDENCE), "personal-data-believed")
+    best = []
+    while True:
+        contexts, identifiers = _believed(pairs)
+        best.append(contexts)
+        if identifiers.isEmpty():
+            break
+        pairs = pairs.join(identifiers, "value", "left").withColumn("known_kind", F.coalesce("known_kind", "_kind")).drop("_kind")
+        pairs = written(pairs, "personal-data-pairs")
     place = ["id", "row", "start", "end", "value"]
-    found = unknown.select(*place, F.explode("contexts").alias("context")).join(best, "context")
+    found = unknown.select(*place, F.explode("contexts").alias("context")).join(reduce(DataFrame.unionByName, best), "context")
     return found.groupBy(*place).agg(F.max_by("kind", F.struct("_context", "kind")).alias("kind"))
 
 

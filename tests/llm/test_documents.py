@@ -183,6 +183,17 @@ def test_contexts_are_words_on_the_line_before_an_identifier(spark):
     assert [got[i] for i in range(97, 101)] == ["phone:5:14", "phone:18:27", "phone:14:22", ""]
 
 
+def test_found_identifiers_reveal_further_contexts(spark):
+    # Made-up phone numbers.  Patterns know only those after "call"; "fax" and then "pager" follow from others found.
+    rows = [(i, f"please call +1 555 010 {1000 + i}") for i in range(60)]
+    rows += [(100 + i, f"please call 555-01{i:02}x\nmy fax 555-01{i:02}x") for i in range(20)]
+    rows += [(200 + i, f"my fax 555-02{i:02}x\nold pager 555-02{i:02}x") for i in range(6)]
+    rows += [(300, "old pager 555-0300x"), (301, "room 12b")]
+    got = {r.doc_id: r.spans for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[100] == "phone:12:21,phone:29:38" and got[200] == "phone:7:16,phone:27:36"
+    assert (got[300], got[301]) == ("phone:10:19", "")
+
+
 def test_languages_of_mixed_texts(spark, no_docs):
     english, german = "the cat and the other thing that they thought with ", "der hund und die schönen dinge nicht ich auch schlecht "
     rows = [(i, english * 5, "en") for i in range(20)] + [(i, german * 5, "de") for i in range(20, 40)]
