@@ -26,9 +26,17 @@ LEAST_CLASS = 8
 #: Items searched for in one pass over the documents; their signatures go to every task.
 ITEMS_PER_PASS = 20_000
 
+#: Beyond ASCII, what separates words: all but letters, marks and digits.
+SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{Nd}]+"
+
 _FACTORS = mix(np.arange(1, FUNCTIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def _plain(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, with a space where a character beyond ASCII separates words."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), SEPARATORS, " ")
+
+
 class ItemIndex:
     """MinHash signatures of benchmark items, by size class."""
 
@@ -96,7 +104,7 @@ def contaminated_documents(
 
     def item_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [token_set(s).tobytes() for s in text_shingles(pc.utf8_lower(batch.column(1)), SHINGLE_WORDS, classes)]
+            sets = [token_set(s).tobytes() for s in text_shingles(_plain(batch.column(1)), SHINGLE_WORDS, classes)]
             yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], names=["item_id", "tokens"])
 
     items = benchmark.filter("item_id is not null").select(F.col("item_id").cast("long"), "text").transform(map_batches, item_sets, "item_id long, tokens binary")
@@ -118,7 +126,7 @@ def _search(index, classes: np.ndarray, percent: int):
         known: ItemIndex = index.value
         for batch in batches:
             hits = []
-            raw, offsets = string_bytes(pc.utf8_lower(batch.column(1)))
+            raw, offsets = string_bytes(_plain(batch.column(1)))
             for low, high in passes(offsets):
                 hashes, bounds = shingle_hashes(hash_words(raw, offsets[low : high + 1], classes), SHINGLE_WORDS, short_texts=False)
                 last, tokens = None, None

@@ -155,6 +155,15 @@ def test_benchmark_items_are_found_inside_long_documents(spark, docs, no_docs):
     assert contaminated_documents(no_docs, items).count() == 0 == contaminated_documents(texts, items.limit(0)).count()
 
 
+def test_typographic_punctuation_hides_no_benchmark_item(spark):
+    item = "the café doesn't open before nine - \"never\", said Zoë's old friend from the north"
+    copy = "the\u00a0café doesn\u2019t open before nine \u2014 \u201cnever\u201d, said Zoë\u2019s old friend\u2026from the north"
+    texts = spark.createDataFrame([(1, copy), (2, item), (3, copy.replace("é", "e").replace("nine", "ten"))], "doc_id long, text string")
+    for text in (item, copy):
+        found = contaminated_documents(texts, spark.createDataFrame([(1, text)], "item_id long, text string")).collect()
+        assert {(r.doc_id, r.contained) for r in found} == {(1, 1.0), (2, 1.0)}
+
+
 def test_personal_data_spans(spark, no_docs):
     rows = [
         (0, None),
