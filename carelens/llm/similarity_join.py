@@ -196,9 +196,21 @@ def similar_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of each group of similar documents; columns and other rows stay as they are."""
-    groups = similar_components(docs, words, percent, id_col, text_col)
-    return without(docs, id_col, written(groups.filter(F.col("component_id") != F.col(id_col)).select(id_col), "near-duplicates"))
+    """``docs`` with only one row of each group of similar documents; columns and other rows stay as they are.
+
+    The row with the smallest id stays.  Rows that repeat an id, or have
+    none, are documents of their own here, so copies of them go too; a row
+    without an id stays only if its group has no id at all.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "near-duplicate-rows")
+    groups = written(similar_components(rows, words, percent, "_row", text_col), "near-duplicate-groups")
+    several = groups.filter("component_id <> _row").select("component_id").distinct()
+    members = groups.join(several, "component_id").select("component_id", "_row")
+    members = written(members.join(rows.select("_row", F.col(id_col).alias("_id")), "_row"), "near-duplicate-members")
+    order = F.struct(F.col("_id").isNull(), "_id", "_row")
+    first = members.groupBy("component_id").agg(F.min(order).getField("_row").alias("_first"))
+    later = members.join(first, "component_id").filter("_row <> _first").select("_row")
+    return without(rows, "_row", written(later, "near-duplicates")).drop("_row")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

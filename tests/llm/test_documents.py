@@ -100,6 +100,13 @@ def test_drop_near_duplicates_keeps_columns(docs, no_docs):
     assert drop_near_duplicates(no_docs).count() == 0
 
 
+def test_drop_near_duplicates_keeps_one_row_of_a_repeated_id(spark):
+    text, other, third = " ".join(WORDS), " ".join(WORDS[::-1]), " ".join(WORDS[::2])
+    rows = [(None, text), (7, text), (7, text), (5, text + " end"), (5, other), (None, third), (None, third), (8, None), (8, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame([rows[i] for i in (3, 4, 5, 7, 8)], kept.schema).collect()))
+
+
 def test_drop_repeated_lines(docs, no_docs):
     key = lambda line: re.sub("[A-Z]+", lambda m: m[0].lower(), line.strip(SPACE))
     holders = {}
