@@ -59,24 +59,47 @@ STATE_COLUMNS = STAGED_COLUMNS[STAGED_COLUMNS.index("first_name") :]
 HISTORY_COLUMNS = ["member_id", "version", "valid_from", "valid_to", *STATE_COLUMNS, "changed"]
 
 
+def _best_rows(staged_with_load: DataFrame) -> DataFrame:
+    """Each member's row with the latest effective date (then load time, line and file) of every load day."""
+    order = [F.col("coverage_effective_date").isNotNull().alias("dated"), F.col("coverage_effective_date").alias("day")]
+    best = F.max(F.struct(*order, "loaded_at", "line_no", "source_file", F.struct(*STATE_COLUMNS).alias("state")))
+    return staged_with_load.groupBy("member_id", F.to_date("loaded_at").alias("valid_from")).agg(best.alias("best"))
+
+
+def has_news(staged_with_load: DataFrame, stored: DataFrame) -> bool:
+    """Whether any row comes after its member's latest one in the history ``stored``."""
+    known = stored.filter("valid_to is null").select(F.col("member_id").alias("_member"), "latest")
+    rows = _best_rows(staged_with_load)
+    return not rows.join(known, F.col("member_id").eqNullSafe(F.col("_member")), "left").filter("latest is null or best > latest").isEmpty()
+
+
 def roster_versions(staged_with_load: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Every state of each member over the load days, continuing the history ``stored`` if given.
 
     The state on a day is the member's row with the latest effective date
     (then load time, line and file) among all loaded so far.  New rows must
-    come from later days than the stored ones.  ``latest`` holds that row,
-    from which a later run continues; HISTORY_COLUMNS are the history itself.
-    The window per member runs over one row per load day.
+    come from the day ``loaded_through``, the last of the stored ones, or
+    later; that day's versions are built again, and it does not matter
+    whether its known rows are given again.  ``latest`` holds the member's
+    row so far, from which a later run continues; HISTORY_COLUMNS are the
+    history itself.  The window per member runs over one row per load day.
     """
-    order = [F.col("coverage_effective_date").isNotNull().alias("dated"), F.col("coverage_effective_date").alias("day")]
-    best = F.max(F.struct(*order, "loaded_at", "line_no", "source_file", F.struct(*STATE_COLUMNS).alias("state")))
-    days = staged_with_load.groupBy("member_id", F.to_date("loaded_at").alias("valid_from")).agg(best.alias("best"))
+    days = _best_rows(staged_with_load)
     closed = None
     if stored is not None:
-        closed = stored.filter("valid_to is not null")
-        last = stored.filter("valid_to is null").select(
-            "member_id", "valid_from", F.col("latest").alias("best"), F.col("version").alias("known_version"), F.col("changed").alias("known_changed")
+        again = F.col("valid_from") == F.col("loaded_through")
+        replaced = F.coalesce(F.col("valid_to") == F.date_sub("loaded_through", 1), F.lit(False))
+        closed = stored.filter(F.col("valid_to").isNotNull() & ~replaced)
+        # A version that the last day ended is open again; its row ranks below all that came after.
+        kind = stored.schema["latest"].dataType
+        state = F.struct(*STATE_COLUMNS)
+        before = F.struct(F.lit(False), *(F.lit(None).cast(f.dataType) for f in kind.fields[1:-1]), state).cast(kind)
+        last = stored.filter(replaced | (F.col("valid_to").isNull() & ~again)).select(
+            "member_id", "valid_from", F.when(replaced, before).otherwise(F.col("latest")).alias("best"),
+            F.col("version").alias("known_version"), F.col("changed").alias("known_changed"),
         )
+        today = stored.filter(F.col("valid_to").isNull() & again).select("member_id", "valid_from", F.col("latest").alias("best"))
+        days = today.unionByName(days).groupBy("member_id", "valid_from").agg(F.max("best").alias("best"))
         days = last.unionByName(days, allowMissingColumns=True)
     else:
         days = days.withColumns({"known_version": F.lit(None).cast("int"), "known_changed": F.lit(None).cast("array<string>")})

@@ -136,14 +136,16 @@ def eligibility_delivery_intake(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def extend_roster_history(spark: SparkSession, staged_with_load: DataFrame, store: str) -> DataFrame:
-    """Add the load days after the stored ones to the roster history in ``store``; return the history."""
+    """Add new rows of the last stored load day and of later days to the roster history in ``store``; return the history."""
     path = current_version(spark, store)
     stored = spark.read.parquet(path) if path else None
     day = F.to_date("loaded_at")
     if stored is not None:
-        staged_with_load = staged_with_load.filter(day > F.lit(stored.agg(F.max("loaded_through")).first()[0]))
-    through = staged_with_load.agg(F.max(day)).first()[0]
-    if through is not None or stored is None:
+        last = stored.agg(F.max("loaded_through")).first()[0]
+        if last is not None:
+            staged_with_load = staged_with_load.filter(day >= F.lit(last))
+    if stored is None or identity.has_news(staged_with_load, stored):
+        through = staged_with_load.agg(F.max(day)).first()[0]
         versions = identity.roster_versions(staged_with_load, stored)
         path = publish_version(versions.withColumn("loaded_through", F.lit(through).cast("date")), store)
     return spark.read.parquet(path).select(identity.HISTORY_COLUMNS)

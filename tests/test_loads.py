@@ -43,6 +43,22 @@ def test_roster_history_continues_where_it_ended(spark, sf0001, tmp_path):
     assert whole.filter("version > 1").count() > 0
 
 
+@pytest.mark.parametrize("again", [True, False])
+def test_roster_history_takes_later_deliveries_of_the_last_day(spark, sf0001, tmp_path, again):
+    # All rows get one of two load days, and each day comes in deliveries at three times.
+    part = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(6))
+    time = F.expr("timestamp'2026-01-01 08:00:00'") + F.make_dt_interval(days=F.floor(part / 3).cast("int"), hours=(part % 3).cast("int"))
+    rows = staged(spark, sf0001, keep=("loaded_at",))
+    rows = rows.withColumn("part", part).withColumn("loaded_at", time.cast(rows.schema["loaded_at"].dataType))
+    whole = loads.extend_roster_history(spark, rows, str(tmp_path / "a"))
+    for n in (0, 1, 2, 3, 4, 5, 5):
+        given = rows.filter(F.col("part") <= n if again else F.col("part") == n)
+        parts = loads.extend_roster_history(spark, given, str(tmp_path / "b"))
+    assert _rows(parts) == _rows(whole)
+    assert whole.filter("version > 1").count() > 0
+    assert len(loads.read_log(spark, f"{tmp_path}/b/_versions")) <= 6
+
+
 def _parsed(deliveries):
     """The rows that the csv module finds in the delivered files."""
     for file in deliveries:
