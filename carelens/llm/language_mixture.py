@@ -15,13 +15,12 @@ from carelens.sources.tables import read_table
 
 #: Letter trigrams are counted in so many buckets for each language.
 BUCKETS = 1 << 16
-#: Languages with fewer training documents are not learned; a model holds BUCKETS numbers for each.
-LEAST_DOCUMENTS = 10
 STEPS = 8
 #: What a further language must add to the log-likelihood, for each halving of a word's share of the text.
 PENALTY = 4.0
-MOST_LANGUAGES = 4
-SMOOTHING = 0.1
+#: Share of a language's letters that is spread evenly over all buckets, so that a language with little
+#: training text leaves no more room for unseen trigrams than one with much.
+EVEN_SHARE = 0.001
 
 
 def letters_only() -> np.ndarray:
@@ -50,8 +49,8 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], counts: np.ndarray):
         self.languages = languages
-        smooth = counts + SMOOTHING
-        self.log_p = np.log(smooth / smooth.sum(axis=0)).astype(np.float32)
+        seen = counts / np.maximum(counts.sum(axis=0), 1)
+        self.log_p = np.log((1 - EVEN_SHARE) * seen + EVEN_SHARE / len(counts)).astype(np.float32)
 
     def mixtures(self, raw: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> np.ndarray:
         """Shares of the selected languages in each text (rows of 0 for texts without letters)."""
@@ -75,7 +74,7 @@ class LanguageModel:
         # Only texts that all languages together explain better than one may need several.
         open_ = np.flatnonzero(base + gain - score > penalty)
         order = np.argsort(-full, axis=1)
-        for size in range(2, min(MOST_LANGUAGES, len(self.languages)) + 1):
+        for size in range(2, len(self.languages) + 1):
             if not len(open_):
                 break
             allowed = np.zeros((len(open_), len(self.languages)))
@@ -102,32 +101,32 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
-    """Count letter trigrams over all ``docs`` with a language; null texts and languages are ignored."""
+    """Count letter trigrams over all ``docs`` with a language; null texts and languages are ignored.
+
+    Every language that has a text with letters is learned, repeated rows
+    counting each time.  The model holds ``BUCKETS`` numbers for each.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = letters_only()
         totals: dict[str, np.ndarray] = {}
-        texts: dict[str, int] = {}
         for batch in batches:
             languages = np.array(batch.column(0).to_pylist(), dtype=object)
             for lang in set(languages):
                 raw, offsets = string_bytes(batch.column(1).filter(pa.array(languages == lang)))
                 own = totals.setdefault(lang, np.zeros(BUCKETS, np.int64))
-                texts[lang] = texts.get(lang, 0) + len(offsets) - 1
                 for low, high in passes(offsets):
                     own += np.bincount(_trigrams(raw, offsets[low : high + 1], table)[0], minlength=BUCKETS)
         for lang, own in totals.items():
             at = np.flatnonzero(own)
-            buckets, counts = np.concatenate([[-1], at]), np.concatenate([[texts[lang]], own[at]])
-            yield pa.record_batch([pa.array([lang] * len(buckets)), pa.array(buckets.astype(np.int32)), pa.array(counts)], names=["lang", "bucket", "n"])
+            yield pa.record_batch([pa.array([lang] * len(at), pa.string()), pa.array(at.astype(np.int32)), pa.array(own[at])], names=["lang", "bucket", "n"])
 
     rows = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(lang_col, text_col)
     counted = rows.transform(map_batches, count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     table = counted.toPandas()
-    known = sorted(table.lang[(table.bucket == -1) & (table.n >= LEAST_DOCUMENTS)]) or sorted(set(table.lang))
+    known = sorted(set(table.lang))
     counts = np.zeros((BUCKETS, len(known)))
-    grams = table[(table.bucket >= 0) & table.lang.isin(known)]
-    counts[grams.bucket, [known.index(x) for x in grams.lang]] = grams.n
+    counts[table.bucket, np.searchsorted(known, table.lang) if known else []] = table.n
     return LanguageModel(known, counts)
 
 
@@ -137,7 +136,9 @@ def detect_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
     Every word comes from one language.  Expectation-maximisation finds the
     shares that make the text most likely; a further language is accepted
     only if it adds more to the log-likelihood than a penalty that grows
-    with the text.  ``lang_pred`` has the largest share, ``score``.  A text
+    with the text.  ``lang_pred`` has the largest share, ``score``; of equal
+    ones the first by name.  Texts of any length are read whole, and repeated
+    rows get equal results.  A text
     that is null or has no letter is ``und`` with score 0, as are all texts
     if the model knows no language.  Other columns are ignored.
     """

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens.llm.shingles import WHITE_SPACE, mix
-from carelens.llm.tables import map_batches, mark_likely, partitions_for, written
+from carelens.llm.tables import map_batches, mark_likely, partitions_for, unused_names, written
 from carelens.sources.tables import read_table
 
 #: Shorter lines (in characters, without white space around them) always stay.
@@ -177,12 +177,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     docs = docs.drop("n_lines", "n_dropped").withColumn(text_col, F.coalesce(text_col, F.lit("")))
     columns = [*docs.columns, "n_lines", "n_dropped"]
     gone = written(repeated_lines(docs, id_col, text_col), "repeated-lines")
-    marked = mark_likely(docs.withColumn("_id", F.col(id_col).cast("long")), "_id", gone.select(F.col("id").alias("_id")))
+    number, likely, lines = unused_names(docs, "number", "likely", "lines")
+    marked = mark_likely(docs.withColumn(number, F.col(id_col).cast("long")), number, gone.select(F.col("id").alias(number)), likely)
     n_lines = F.length(text_col) - F.length(F.replace(text_col, F.lit("\n"), F.lit(""))) + 1
-    others = marked.filter("not _likely").withColumns({"n_lines": n_lines.cast("long"), "n_dropped": F.lit(0).cast("long")})
-    by_doc = gone.groupBy(F.col("id").alias("_id")).agg(F.collect_list("line").alias("_gone"))
+    others = marked.filter(~F.col(likely)).withColumns({"n_lines": n_lines.cast("long"), "n_dropped": F.lit(0).cast("long")})
+    by_doc = gone.groupBy(F.col("id").alias(number)).agg(F.collect_list("line").alias(lines))
     rest = [c for c in docs.columns if c != text_col]
-    touched = marked.filter("_likely").join(by_doc, "_id", "left").select(*rest, F.col(text_col).cast("binary"), F.coalesce("_gone", F.array().cast("array<binary>")))
+    touched = marked.filter(F.col(likely)).join(by_doc, number, "left").select(*rest, F.col(text_col).cast("binary"), F.coalesce(lines, F.array().cast("array<binary>")))
     schema = T.StructType([*(docs.schema[c] for c in rest), T.StructField(text_col, T.BinaryType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
     touched = touched.transform(map_batches, _drop_lines, schema).withColumn(text_col, F.col(text_col).cast("string"))
     return others.select(columns).unionByName(touched)

@@ -6,6 +6,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.shingles import Words, hash_words, passes, string_bytes
-from carelens.llm.tables import map_batches, partitions_for, written
+from carelens.llm.tables import map_batches, partitions_for, unused_names, written
 from carelens.sources.tables import read_table
 
 CAPACITY = 4096
@@ -23,8 +24,6 @@ END_ID = 1
 PIECES_PER_TASK = 250_000
 #: A bin with at most this share of its room free is left as it is.
 CLOSED_GAP = 1 / 64
-#: Times that badly filled bins exchange documents.
-EXCHANGES = 3
 #: Words whose ids a worker keeps (about 150 bytes each) before it starts anew.
 CACHED_WORDS = 600_000
 #: Bytes of text tokenised together.
@@ -244,19 +243,23 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     of bins with a lower bound.  Where the bound is met, only the emptiest
     bin goes on; otherwise all bins with a noticeable gap do.  These bins'
     documents are dealt out again together, to fewer tasks, and packed anew,
-    a few times over.  A new packing is taken only if it needs fewer bins.
-    All other columns are kept.  Rows longer than ``capacity`` or of no length raise.
+    until one task has met the bound or a turn saves no bin.  A new packing
+    is taken only if it needs fewer bins.  All other columns are kept;
+    columns of those two names are replaced.  Rows longer than ``capacity``
+    or of no length raise.
     """
-    pieces = pieces.withColumns({"_bin": F.xxhash64(*[c for c, t in pieces.dtypes if t != "binary"], F.monotonically_increasing_id()), "_at": F.lit(0).cast("long"), "_open": F.lit(True)})
-    waiting, placed = written(pieces, "packing-pieces"), []
-    columns = waiting.columns
-    schema = waiting.schema
-    rows = waiting.count()
-    for turn in range(EXCHANGES + 1):
+    pieces = pieces.drop("sequence_id", "offset")
+    keys = [c for c, t in pieces.dtypes if t != "binary"]
+    bin_, at, open_ = unused_names(pieces, "bin", "at", "open")
+    first = F.xxhash64(*keys, F.monotonically_increasing_id())
+    waiting, placed = written(pieces.withColumns({bin_: first, at: F.lit(0).cast("long"), open_: F.lit(True)}), "packing-pieces"), []
+    columns, schema = waiting.columns, waiting.schema
+    rows = bins_before = waiting.count()
+    turn = 0
+    while rows:
         tasks = partitions_for(rows, PIECES_PER_TASK)
-        last = turn == EXCHANGES or (tasks == 1 and turn > 0)
 
-        def run(batches: Iterator[pa.RecordBatch], turn: int = turn, last: bool = last) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
             batches = [b for b in batches if b.num_rows]
             if not batches:
                 return
@@ -264,33 +267,29 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             lengths = table["length"].to_numpy()
             if lengths.min() < 1 or lengths.max() > capacity:
                 raise ValueError(f"lengths must lie between 1 and {capacity}")
-            before = table["_bin"].to_numpy()
+            before = table[bin_].to_numpy()
             bins, offsets, free = best_fit_decreasing(lengths, capacity)
-            names = ((turn + 1) << 56) + (TaskContext.get().partitionId() << 32) + bins
+            names = ((turn + 1) << 52) + (TaskContext.get().partitionId() << 20) + bins
             if turn and len(free) >= len(np.unique(before)):
-                names, offsets = before, table["_at"].to_numpy()
-                again = np.zeros(len(lengths), bool)
-            elif len(free) == fewest_bins(lengths, capacity):
-                again = bins == int(free.argmax())
-            else:
-                again = free[bins] > capacity * CLOSED_GAP
-            done = {"_bin": pa.array(names), "_at": pa.array(offsets), "_open": pa.array(again & (not last))}
-            for batch in pa.table([done.get(c, table[c]) for c in columns], names=columns).to_batches(max_chunksize=50_000):
-                yield batch
+                names, offsets = before, table[at].to_numpy()
+                free_of = capacity - np.bincount(np.unique(before, return_inverse=True)[1], lengths)
+                bins, free = np.unique(before, return_inverse=True)[1], free_of
+            met = len(free) == fewest_bins(lengths, capacity)
+            again = bins == int(free.argmax()) if met else free[bins] > capacity * CLOSED_GAP
+            done = {bin_: pa.array(names), at: pa.array(offsets), open_: pa.array(again)}
+            yield from pa.table([done.get(c, table[c]) for c in columns], names=columns).to_batches(max_chunksize=50_000)
 
         # Sorted rows make a repeated task give the same packing.
-        order = [c for c, t in waiting.dtypes if not c.startswith("_") and t != "binary"]
-        dealt = waiting.repartition(tasks, "_bin").sortWithinPartitions("_bin", *order)
+        dealt = waiting.repartition(tasks, bin_).sortWithinPartitions(bin_, *keys)
         packed = written(dealt.transform(map_batches, run, schema), "packing-turn")
-        placed.append(packed.filter(~F.col("_open")))
-        waiting = packed.filter("_open")
-        rows = 0 if last else waiting.count()
-        if not rows:
+        placed.append(packed.filter(~F.col(open_)))
+        waiting = packed.filter(F.col(open_))
+        bins, rows, still_open = packed.agg(F.count_distinct(bin_), F.count_if(F.col(open_)), F.count_distinct(F.when(F.col(open_), F.col(bin_)))).first()
+        if bins == bins_before or (tasks == 1 and turn):
             break
-    out = placed[0]
-    for more in placed[1:]:
-        out = out.unionByName(more)
-    return out.withColumnsRenamed({"_bin": "sequence_id", "_at": "offset"}).drop("_open")
+        bins_before, turn = still_open, turn + 1
+    out = reduce(DataFrame.unionByName, placed, waiting)
+    return out.withColumnsRenamed({bin_: "sequence_id", at: "offset"}).drop(open_)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

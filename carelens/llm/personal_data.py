@@ -21,8 +21,8 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 #: Words with a digit, which may be identifiers that no pattern knows.
 UNKNOWN = r"(?<![^\s\p{Z}])[^\s\p{Z}0-9]*+[0-9][^\s\p{Z}]*+"
-#: Characters before an identifier in which its context words are looked for; a word that starts before them is none.
-CONTEXT_CHARS = 48
+#: Characters before an identifier that nearly always hold its context words; where they don't, its whole line is read.
+NEAR_CHARS = 48
 
 #: A context needs this many different identifiers of a kind that the patterns know ...
 LEAST_SEEDS = 5
@@ -31,10 +31,20 @@ LEAST_CONFIDENCE = 0.9
 ROUNDS = 3
 
 
+def _last_line(text: Column) -> Column:
+    return F.substring_index(F.translate(text, "\r\u2028\u2029", "\n\n\n"), "\n", -1)
+
+
+def _end(gap: Column) -> Column:
+    """The end of ``gap``: from a line end, or with two whole words at least, or all of it."""
+    near = F.regexp_replace(F.right(gap, F.lit(NEAR_CHARS)), r"^[^\s\p{Z}]++", "")
+    enough = (F.length(gap) > NEAR_CHARS) & near.rlike(r"[^\s\p{Z}]++[\s\p{Z}]++[^\s\p{Z}]")
+    return F.when(enough, near).otherwise(F.right(gap, F.length(_last_line(gap)) + 1))
+
+
 def _contexts(before: Column) -> Column:
     """The last word and the last two words on the line that ``before`` ends in, in lower case."""
-    whole = F.when(F.length(before) < CONTEXT_CHARS, before).otherwise(F.regexp_replace(before, r"^[^\s\p{Z}]++", ""))
-    line = F.substring_index(F.translate(whole, "\r\u2028\u2029", "\n\n\n"), "\n", -1)
+    line = _last_line(before)
     words = F.trim(F.regexp_replace(F.lower(line), r"[\s\p{Z}]++", " "))
     return F.array_remove(F.array_distinct(F.array(*(F.substring_index(words, " ", -n) for n in (1, 2)))), "")
 
@@ -43,7 +53,7 @@ def _occurrences(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
     """Matches with ``start``, ``end`` (in characters), ``value`` and the words before as ``contexts``."""
 
     def found(kind: str, pattern: str) -> Column:
-        gaps = F.transform(F.split("text", pattern, -1), lambda g: F.struct(F.length(g).alias("skip"), F.right(g, F.lit(CONTEXT_CHARS)).alias("before")))
+        gaps = F.transform(F.split("text", pattern, -1), lambda g: F.struct(F.length(g).alias("skip"), _end(g).alias("before")))
         values = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
         return F.struct(F.lit(kind).alias("kind"), F.arrays_zip(gaps.alias("gap"), values.alias("value")).alias("found"))
 
@@ -53,7 +63,7 @@ def _occurrences(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
     end = F.sum(F.col("f.gap.skip") + F.length("f.value")).over(order)
     # Two words before a match may themselves be matches, so the text goes back over two of them.
     earlier = [F.coalesce(F.lag(part, n).over(order), F.lit("")) for n in (2, 1) for part in ("f.gap.before", "f.value")]
-    before = F.right(F.concat(*earlier, "f.gap.before"), F.lit(CONTEXT_CHARS))
+    before = F.concat(*earlier, "f.gap.before")
     placed = each.select("id", "row", "kind", (end - F.length("f.value")).alias("start"), end.alias("end"), F.col("f.value").alias("value"), before.alias("before"))
     return placed.withColumn("contexts", _contexts(F.col("before"))).drop("before")
 

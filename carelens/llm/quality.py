@@ -119,16 +119,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     Rows without an id, text or label of 0 or 1 are ignored.  With labels of one
     kind only, every text gets that one; without any, a score of one half.
     """
-    usable = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
-    sample = usable.orderBy(F.xxhash64("_id"), "_id").limit(TRAINING_DOCUMENTS)
+    usable = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    sample = usable.orderBy(F.xxhash64("id"), "id").limit(TRAINING_DOCUMENTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [f.tobytes() for f in text_features(batch.column(1))]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], names=["label", "features"])
 
-    texts = docs.filter(F.col(text_col).isNotNull()).join(F.broadcast(sample), F.col(id_col) == F.col("_id"))
-    rows = texts.select("_label", text_col, id_col).orderBy(id_col).drop(id_col).transform(map_batches, run, "label int, features binary").collect()
+    texts = docs.filter(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = texts.join(F.broadcast(sample), "id").orderBy("id").select("label", "text").transform(map_batches, run, "label int, features binary").collect()
     return QualityModel([np.frombuffer(r.features, np.int32) for r in rows], np.array([r.label for r in rows]))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carelens.llm.components import connected_components
 from carelens.llm.shingles import mix, text_shingles, whitespace_classes
 from carelens.llm.signature_tree import bitmap, similar_forest
-from carelens.llm.tables import likely_in, map_batches, without, written
+from carelens.llm.tables import likely_in, map_batches, unused_names, without, written
 from carelens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -20,6 +20,10 @@ SIMILAR_PERCENT = 80
 #: Tokens (and documents, each as DOC_COST of them) that one task compares at a time.
 CELL_TOKENS = 4 << 20
 DOC_COST = 512
+#: Frequent hashes that are known to every task, ...
+FREQUENT_TOKENS = 1 << 16
+#: ... found by counting every task's hashes, batch by batch, and keeping so many of them.
+COUNTED_TOKENS = 1 << 18
 #: Documents remembered to tell whether two groups are the same one.
 GROUP_IDS = 1 << 20
 
@@ -30,17 +34,71 @@ def token_set(shingles: np.ndarray) -> np.ndarray:
     return tokens[np.concatenate([[True], tokens[1:] != tokens[:-1]])] if len(tokens) else tokens
 
 
+def _merged_counts(tokens: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct tokens with their summed counts; no more than the ``most`` most frequent ones."""
+    order = np.argsort(tokens, kind="stable")
+    tokens, counts = tokens[order], counts[order]
+    starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])[: len(tokens)])
+    tokens, counts = tokens[starts], np.add.reduceat(counts, starts) if len(starts) else counts
+    if len(tokens) > most:
+        keep = np.sort(np.argpartition(-counts, most)[:most])
+        tokens, counts = tokens[keep], counts[keep]
+    return tokens, counts
+
+
+def frequent_tokens(docs: DataFrame, words: int) -> np.ndarray:
+    """Hashes that many documents share, the rarest first: a sketch of bounded size over all documents.
+
+    A hash that only one document of a batch has is not counted there.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = whitespace_classes()
+        tokens, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            every = np.sort(np.concatenate([np.zeros(0, np.uint64), *map(token_set, text_shingles(batch.column(0), words, classes, short_texts=True))]))
+            starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])[: len(every)])
+            several = np.diff(np.append(starts, len(every)))
+            repeated = several > 1
+            tokens, counts = _merged_counts(np.concatenate([tokens, every[starts[repeated]]]), np.concatenate([counts, several[repeated]]), COUNTED_TOKENS)
+        tokens, counts = _merged_counts(tokens, counts, FREQUENT_TOKENS)
+        yield pa.record_batch([pa.array(tokens.view(np.int64)), pa.array(counts)], names=["token", "n"])
+
+    counted = docs.select("text").transform(map_batches, run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    rows = counted.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).select("token").toPandas()
+    return rows["token"].to_numpy(np.int64)[::-1].view(np.uint64)
+
+
+def _prefix(tokens: np.ndarray, length: int, frequent: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The first ``length`` of a set's hashes: rare ones by value, then frequent ones, rarest first."""
+    if not len(frequent) or not length:
+        return tokens[:length]
+    at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
+    known = frequent[at] == tokens
+    rare = tokens[~known][:length]
+    if len(rare) == length:
+        return rare
+    later = tokens[known][np.argsort(ranks[at[known]], kind="stable")]
+    return np.concatenate([rare, later[: length - len(rare)]])
+
+
 def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document its set's size, digest, bitmap and prefix.
 
-    The prefix holds so many of the set's smallest hashes that two similar
-    sets always share one of them.
+    All hashes have one order, and the prefix holds so many of a set's first
+    ones that two similar sets always share one of them.  Frequent hashes
+    come last, so a passage that many documents share brings no others
+    together than those that hold little else.
     """
+    by_rarity = frequent_tokens(docs, words)
+    order = np.argsort(by_rarity)
+    shared = docs.sparkSession.sparkContext.broadcast((by_rarity[order], order))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
         classes = whitespace_classes()
+        frequent, ranks = shared.value
         for batch in batches:
             sizes, keys, bitmaps, prefixes = [], [], [], []
             for shingles in text_shingles(batch.column(1), words, classes, short_texts=True):
@@ -48,7 +106,8 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes.append(len(tokens))
                 keys.append(xxhash.xxh3_128_digest(tokens.tobytes()))
                 bitmaps.append(bitmap(tokens).tobytes() if len(tokens) else b"")
-                prefixes.append(tokens[: len(tokens) - (percent * len(tokens) + 99) // 100 + 1].view(np.int64))
+                length = len(tokens) - (percent * len(tokens) + 99) // 100 + 1 if len(tokens) else 0
+                prefixes.append(_prefix(tokens, length, frequent, ranks).view(np.int64))
             bounds = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             prefix = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)))
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bitmaps, pa.binary()), prefix], names=["id", "size", "key", "bitmap", "prefix"])
@@ -202,15 +261,17 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
     none, are documents of their own here, so copies of them go too; a row
     without an id stays only if its group has no id at all.
     """
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "near-duplicate-rows")
-    groups = written(similar_components(rows, words, percent, "_row", text_col), "near-duplicate-groups")
-    several = groups.filter("component_id <> _row").select("component_id").distinct()
-    members = groups.join(several, "component_id").select("component_id", "_row")
-    members = written(members.join(rows.select("_row", F.col(id_col).alias("_id")), "_row"), "near-duplicate-members")
-    order = F.struct(F.col("_id").isNull(), "_id", "_row")
-    first = members.groupBy("component_id").agg(F.min(order).getField("_row").alias("_first"))
-    later = members.join(first, "component_id").filter("_row <> _first").select("_row")
-    return without(rows, "_row", written(later, "near-duplicates")).drop("_row")
+    (row,) = unused_names(docs, "row")
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()), "near-duplicate-rows")
+    groups = similar_components(rows, words, percent, row, text_col).select(F.col(row).alias("row"), F.col("component_id").alias("component"))
+    groups = written(groups, "near-duplicate-groups")
+    several = groups.filter("component <> row").select("component").distinct()
+    members = groups.join(several, "component").select("component", "row")
+    members = written(members.join(rows.select(F.col(row).alias("row"), F.col(id_col).alias("id")), "row"), "near-duplicate-members")
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    first = members.groupBy("component").agg(F.min(order).getField("row").alias("first"))
+    later = members.join(first, "component").filter("row <> first").select(F.col("row").alias(row))
+    return without(rows, row, written(later, "near-duplicates")).drop(row)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

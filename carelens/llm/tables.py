@@ -75,27 +75,41 @@ def _slot(key: Column) -> tuple[Column, Column]:
     return word, bit
 
 
-def mark_likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Add ``_likely``: false only for rows whose ``key`` does not occur in ``wanted``.
+def unused_names(rows: DataFrame, *names: str) -> list[str]:
+    """The given column names, changed where ``rows`` has them already, in any case of letters."""
+    taken = {c.lower() for c in rows.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        out.append(name)
+    return out
+
+
+def mark_likely(rows: DataFrame, key: str, wanted: DataFrame, likely: str) -> DataFrame:
+    """Add the column ``likely``: false only for rows whose ``key`` does not occur in ``wanted``.
 
     ``wanted`` becomes a bitmap of fixed size, so wide rows that an exact
     join would not match anyway need not be shuffled for it.
     """
+    slot, mark, marks = unused_names(rows, "slot", "mark", "marks")
     word, bit = _slot(F.col(key))
-    bitmap = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
-    marked = rows.withColumns({"_word": word, "_bit": bit}).join(F.broadcast(bitmap), "_word", "left")
-    likely = F.coalesce(F.col("_bits").bitwiseAND(F.col("_bit")) != 0, F.lit(False))
-    return marked.withColumn("_likely", likely).drop("_word", "_bit", "_bits")
+    bitmap = wanted.select(word.alias(slot), bit.alias(mark)).groupBy(slot).agg(F.bit_or(mark).alias(marks))
+    found = F.coalesce(F.col(marks).bitwiseAND(F.col(mark)) != 0, F.lit(False))
+    return rows.withColumns({slot: word, mark: bit}).join(F.broadcast(bitmap), slot, "left").select(*rows.columns, found.alias(likely))
 
 
 def likely_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Rows of ``rows`` whose ``key`` may occur in ``wanted``; every row that does occur stays."""
-    return mark_likely(rows, key, wanted).filter("_likely").drop("_likely")
+    (likely,) = unused_names(rows, "likely")
+    return mark_likely(rows, key, wanted, likely).filter(F.col(likely)).drop(likely)
 
 
 def without(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
     """Rows of ``rows`` whose ``key`` does not occur in the written table ``unwanted``; null keys stay."""
     unwanted = unwanted.select(key).distinct()
-    marked = mark_likely(rows, key, unwanted)
-    checked = marked.filter("_likely").join(unwanted, key, "left_anti").select(*marked.columns)
-    return marked.filter("not _likely").unionByName(checked).drop("_likely")
+    (likely,) = unused_names(rows, "likely")
+    marked = mark_likely(rows, key, unwanted, likely)
+    checked = marked.filter(F.col(likely)).join(unwanted, key, "left_anti").select(*marked.columns)
+    return marked.filter(~F.col(likely)).unionByName(checked).drop(likely)

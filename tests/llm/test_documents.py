@@ -15,7 +15,7 @@ from carelens.llm.line_dedup import drop_repeated_lines
 from carelens.llm.packing import best_fit_decreasing, fewest_bins, pack, token_pieces
 from carelens.llm.personal_data import personal_data
 from carelens.llm.quality import score_quality, train as train_quality
-from carelens.llm.similarity_join import drop_near_duplicates, similar_components
+from carelens.llm.similarity_join import drop_near_duplicates, similar_components, sketches
 
 SPACE = " \t\n\x0b\x0c\r"
 LONG = " ".join(f"w{i % 977}x{i}" for i in range(30_000))
@@ -42,8 +42,14 @@ TEXTS = [
 @pytest.fixture(scope="module")
 def docs(spark):
     # The extra columns have names that operators use inside.
-    rows = [(i, t, i, "x", None) for i, t in enumerate(TEXTS)]
-    return spark.createDataFrame(rows, "doc_id long, text string, id long, key string, n_lines string").repartition(3)
+    names = "id key n_lines _id _row row _word _gone _at at bin likely slot number label size token component".split()
+    rows = [(i, t, *[f"{i} {n}" for n in names]) for i, t in enumerate(TEXTS)]
+    return spark.createDataFrame(rows, ["doc_id", "text", *names]).repartition(3)
+
+
+def _unchanged(rows, names="_id _row row _word _gone _at at bin likely slot number label size token component"):
+    """Whether columns that operators do not know still hold what the ``docs`` fixture put there."""
+    return all(row[name] == f"{row.doc_id} {name}" for row in rows for name in names.split())
 
 
 @pytest.fixture(scope="module")
@@ -92,9 +98,21 @@ def test_chains_of_near_copies_form_one_group(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_shared_passages_bring_no_documents_together(spark):
+    # Made-up documents that share only a footer, and two pairs of near copies among them.
+    footer = " ".join(f"footer{i}" for i in range(40))
+    own = lambda i: " ".join(f"own{i}x{k}" for k in range(60))
+    rows = [(i, f"{own(i)} {footer}") for i in range(400)] + [(400, f"{own(7)} more {footer}"), (401, f"{own(8)} {footer} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_components(docs).collect()}
+    assert got == {i: i for i in range(400)} | {400: 7, 401: 8}
+    prefixes = sketches(docs.selectExpr("doc_id as id", "text"), 5, 80).selectExpr("explode(prefix) as token")
+    assert prefixes.groupBy("token").count().agg({"count": "max"}).first()[0] <= 2
+
+
 def test_drop_near_duplicates_keeps_columns(docs, no_docs):
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and _unchanged(kept.collect())
     ids = {r.doc_id for r in kept.collect()}
     assert {0, 1, 2, 6, 9, 14} <= ids and not {7, 8, 10} & ids
     assert drop_near_duplicates(no_docs).count() == 0
@@ -114,6 +132,7 @@ def test_drop_repeated_lines(docs, no_docs):
         for line in (text or "").split("\n"):
             holders.setdefault(key(line), set()).add(i)
     got = {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
+    assert _unchanged(got.values())
     for i, text in enumerate(TEXTS):
         lines = (text or "").split("\n")
         kept = [x for x in lines if len(key(x)) < 10 or min(holders[key(x)]) == i]
@@ -126,7 +145,9 @@ def test_pieces_are_the_tokenizers_ids_and_fill_sequences(docs, no_docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    rows = pack(token_pieces(docs, path)).collect()
+    extra = docs.select("doc_id", "_at", "at", "bin", "_id")
+    rows = pack(token_pieces(docs, path).join(extra, "doc_id")).collect()
+    assert _unchanged(rows, "_at at bin _id")
     for i, text in enumerate(TEXTS):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
         own = sorted((r.piece, r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == i)
@@ -139,6 +160,19 @@ def test_pieces_are_the_tokenizers_ids_and_fill_sequences(docs, no_docs):
     assert pack(token_pieces(no_docs, path)).count() == 0
 
 
+def test_exchanges_go_on_while_they_save_sequences(spark, monkeypatch):
+    monkeypatch.setattr("carelens.llm.packing.PIECES_PER_TASK", 40)
+    random = np.random.default_rng(5)
+    lengths = [(i, int(n)) for i, n in enumerate(random.integers(20, 70, 3000))]
+    rows = pack(spark.createDataFrame(lengths, "id long, length long"), 100).collect()
+    ends = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    alone = len(best_fit_decreasing(np.array([n for _, n in lengths]), 100)[2])
+    assert len(rows) == 3000 and max(ends.values()) <= 100 and len(ends) <= 1.05 * alone, (len(ends), alone)
+
+
 def test_lower_bound_never_exceeds_a_packing():
     random = np.random.default_rng(1)
     for high in (3, 40, 70, 101):
@@ -154,14 +188,35 @@ def test_benchmark_items_are_found_inside_long_documents(spark, docs, no_docs):
     edited = item.replace("question20 ", "").upper()
     rows = [(100, f"{LONG} {item}! {LONG}"), (101, f"start {edited}"), (102, " ".join(item.split()[:20])), (103, None)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
-    items = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (None, item)], "item_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (None, item), (4, " ?! ")], "item_id long, text string")
     found = contaminated_documents(texts, items).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(100, 1), (101, 1)}
     assert {r.doc_id for r in decontaminate(texts, items).collect()} == {102, 103}
-    assert decontaminate(docs, items).columns == docs.columns and decontaminate(docs, items).count() == len(TEXTS)
+    kept = decontaminate(docs, items)
+    assert kept.columns == docs.columns and kept.count() == len(TEXTS) and _unchanged(kept.collect())
     assert contaminated_documents(no_docs, items).count() == 0 == contaminated_documents(texts, items.limit(0)).count()
 
 
+def test_benchmark_items_of_every_length(spark):
+    random = np.random.default_rng(3)
+    items = [" ".join(f"v{n}" for n in random.integers(0, 30, size)) for size in [*range(1, 16)] * 4 + [25, 60, 130]]
+    texts = [" ".join(f"v{n}" for n in random.integers(0, 30, 200)) for _ in range(60)]
+    texts += [f"{texts[i % 60]}, {item} {texts[i % 7]}" for i, item in enumerate(items)] + items
+
+    def runs(text, size):
+        words = re.findall(r"\w+", text)
+        return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+    wanted = set()
+    for i, item in enumerate(items):
+        size = min(5, len(item.split()))
+        own = runs(item, size)
+        wanted |= {(d, i) for d, text in enumerate(texts) if 100 * len(own & runs(text, size)) >= 80 * len(own)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contaminated_documents(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted(wanted)
+
+
 def test_typographic_punctuation_hides_no_benchmark_item(spark):
     item = "the café doesn't open before nine - \"never\", said Zoë's old friend from the north"
     copy = "the\u00a0café doesn\u2019t open before nine \u2014 \u201cnever\u201d, said Zoë\u2019s old friend\u2026from the north"
@@ -199,6 +254,15 @@ def test_contexts_are_words_on_the_line_before_an_identifier(spark):
     assert [got[i] for i in range(97, 101)] == ["phone:5:14", "phone:18:27", "phone:14:22", ""]
 
 
+def test_contexts_may_lie_far_before_an_identifier(spark):
+    # Made-up phone numbers after a long label and after a long run of spaces.
+    label = "telephone-number-of-the-office-that-is-open-on-working-days:"
+    rows = [(i, f"{WORDS[i]} and more\n{label} +1 555 010 {1000 + i}\ncall me{' ' * 70}+1 555 011 {1000 + i}") for i in range(60)]
+    rows += [(98, f"text before\n{label} 555-0198x"), (99, f"please call me{' ' * 60}555-0199x")]
+    got = {r.doc_id: r.spans for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[98].startswith("phone:") and got[99] == "phone:74:83"
+
+
 def test_found_identifiers_reveal_further_contexts(spark):
     # Made-up phone numbers.  Patterns know only those after "call"; "fax" and then "pager" follow from others found.
     rows = [(i, f"please call +1 555 010 {1000 + i}") for i in range(60)]
@@ -221,6 +285,17 @@ def test_languages_of_mixed_texts(spark, no_docs):
     assert detect_languages(no_docs, known).count() == 0
 
 
+def test_rare_languages_and_many_in_one_text(spark):
+    # Six made-up languages, each with letters of its own; the last one has a single short training text.
+    words = {lang: [a + b + c for a in letters for b in letters for c in letters] for lang, letters in zip("abcdef", ("bado", "filu", "geno", "puri", "zomy", "hawe"))}
+    rows = [(i, " ".join(words[lang]), lang, lang) for lang in "abcde" for i in range(12)] + [(99, " ".join(words["f"]), "f", "f")]
+    known = train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, languages string"))
+    texts = spark.createDataFrame([(1, " ".join(sum(words.values(), []))), (2, " ".join(words["f"][:9])), (2, " ".join(words["f"][:9]))], "doc_id long, text string")
+    got = detect_languages(texts, known).collect()
+    assert sorted(got[0].languages) == list("abcdef") and all(abs(s - 1 / 6) < 0.02 for s in got[0].shares)
+    assert [r.lang_pred for r in got[1:]] == ["f", "f"]
+
+
 def test_quality_on_held_out_documents(spark, sf001, docs, no_docs):
     texts, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     model = train_quality(texts, labels.filter("doc_id % 5 <> 0"))
