@@ -8,7 +8,7 @@ pulls all rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.text import flag
@@ -193,6 +193,25 @@ def flagged_claims(
     )
 
 
+def risk_map(tiers: DataFrame) -> DataFrame:
+    """Members per cell of claim count and total paid, both in powers of two, split by risk score.
+
+    There are never more than a few hundred cells, so the map can be drawn
+    for any number of members.
+    """
+
+    def power_below(n: Column) -> Column:
+        """The largest power of two up to a whole number above 0."""
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(n)) - 1)
+
+    paid = F.round("total_paid", 2)
+    scores = {"normal": 0, "monitor": 1, "elevated": 2, "critical": 3}
+    return tiers.groupBy(
+        power_below(F.col("claim_count")).alias("claims_from"),
+        F.when(paid >= 1, power_below(F.floor(paid))).when(paid < 1, F.lit(0)).alias("paid_from"),
+    ).agg(F.count("*").alias("members"), *(F.count_if(F.col("risk_score") == s).alias(name) for name, s in scores.items()))
+
+
 def summary(
     claims: DataFrame,
     claim_z: DataFrame,

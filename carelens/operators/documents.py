@@ -93,16 +93,16 @@ def region_text(docs: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def first_delivery(docs: DataFrame) -> DataFrame:
-    """One row per file name among parsed rows: the earliest delivery.
+    """One row per file name among rows with pages: the earliest delivery.
 
-    Re-deliveries of a file are expected to be identical; when they are
-    not, the one with the earliest ``extracted_at`` (then the smallest row)
-    is used, which is also what incremental intake keeps.
+    Among deliveries of the same time, the one whose first page's text sorts
+    first is used.
     """
     cols = [c for c in docs.columns if c != "filename"]
-    first = F.min(F.struct(F.col("extracted_at"), *[F.col(c) for c in cols if c != "extracted_at"]))
+    order = F.struct("extracted_at", F.try_element_at("pages", F.lit(1))["text"], *[c for c in cols if c != "extracted_at"])
+    first = F.min_by(F.struct(*cols), order)
     return (
-        docs.filter(F.col("pages").isNotNull())
+        docs.filter(F.size("pages") > 0)
         .groupBy("filename")
         .agg(first.alias("r"))
         .select("filename", *[F.col(f"r.{c}").alias(c) for c in cols])
@@ -149,7 +149,7 @@ def eob_structured(docs: DataFrame) -> DataFrame:
     fields = kv.filter(F.col("key").isin(wanted)).groupBy("filename").agg(
         *[F.max(F.when(F.col("key") == k, F.col("value"))).alias(k) for k in wanted]
     )
-    parsed = first_delivery(docs).filter(F.size("pages") > 0).select("filename", "extracted_at")
+    parsed = first_delivery(docs).select("filename", "extracted_at")
     rows = parsed.join(fields, "filename", "left")
     return rows.select(
         F.col("filename").alias("source_file"),

@@ -97,15 +97,15 @@ def _breaks(e: Expectation, v: Column) -> Column:
     raise ValueError(e.rule)
 
 
-def run_expectations(rows: DataFrame, expectations: list[Expectation]) -> DataFrame:
-    """One result row per expectation; '' counts as null.
+def run_expectations(rows: DataFrame, expectations: list[Expectation], by: tuple[str, ...] = ()) -> DataFrame:
+    """One result row per expectation, and per group if ``by`` names columns; '' counts as null.
 
     total = rows; evaluated = non-null values (all rows for not_null);
     failed = evaluated values breaking the rule; pct_ok and success against
     the rule's threshold ("mostly").
     """
     cols = sorted({e.column for e in expectations})
-    clean = rows.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in cols])
+    clean = rows.select(*by, *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in cols])
     aggs = [F.count(F.lit(1)).alias("_total")]
     for i, e in enumerate(expectations):
         v = F.col(e.column)
@@ -115,18 +115,20 @@ def run_expectations(rows: DataFrame, expectations: list[Expectation]) -> DataFr
             aggs += [F.count(v).alias(f"_e{i}"), F.lit(0).cast("bigint").alias(f"_f{i}")]
         else:
             aggs += [F.count(v).alias(f"_e{i}"), F.count_if(v.isNotNull() & _breaks(e, v)).alias(f"_f{i}")]
-    counts = clean.agg(*aggs)
+    counts = clean.groupBy(*by).agg(*aggs)
     # uniqueness: rows whose non-null value appears on another row
     for i, e in enumerate(expectations):
         if e.rule == "unique":
             repeated = (
                 clean.filter(F.col(e.column).isNotNull())
-                .groupBy(e.column)
+                .groupBy(*by, e.column)
                 .agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") > 1)
+                .groupBy(*by)
                 .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias(f"_u{i}"))
             )
-            counts = counts.crossJoin(repeated).withColumn(f"_f{i}", F.col(f"_u{i}")).drop(f"_u{i}")
+            joined = counts.join(repeated, list(by), "left") if by else counts.crossJoin(repeated)
+            counts = joined.withColumn(f"_f{i}", F.coalesce(f"_u{i}", F.lit(0))).drop(f"_u{i}")
     items = [
         F.struct(
             F.lit(e.suite).alias("suite"),
@@ -139,12 +141,13 @@ def run_expectations(rows: DataFrame, expectations: list[Expectation]) -> DataFr
         )
         for i, e in enumerate(expectations)
     ]
-    out = counts.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+    out = counts.select(*by, F.explode(F.array(*items)).alias("r")).select(*by, "r.*")
     pct = F.when(
         F.col("evaluated") > 0,
         (F.col("evaluated") - F.col("failed")) * 100.0 / F.col("evaluated"),
     )
     return out.select(
+        *by,
         "suite",
         "rule",
         "column_name",
@@ -177,6 +180,27 @@ def expectation_summary(results: DataFrame, max_listed: int = 5) -> DataFrame:
     )
 
 
+def file_checkpoints(results: DataFrame) -> DataFrame:
+    """One summary record per file from ``run_expectations`` by ``source_file``."""
+    ok, suite = F.col("success"), F.col("suite")
+    record = results.groupBy("source_file").agg(
+        F.max("total").alias("record_count"),
+        F.count("*").cast("int").alias("expectations"),
+        F.count_if(~ok).cast("int").alias("expectations_failed"),
+        F.bool_and(ok | (suite != "demographics")).alias("demographics_passed"),
+        F.bool_and(ok | (suite != "coverage")).alias("coverage_passed"),
+        F.bool_and(ok).alias("overall_passed"),
+        F.array_sort(F.collect_set(F.when(~ok, F.col("column_name")))).alias("failed_columns"),
+    )
+    return record
+
+
+def first_failed_rules(results: DataFrame, by: tuple[str, ...] = (), most: int = 5) -> DataFrame:
+    """Up to ``most`` failed rules of each suite, as ``rule:column``."""
+    rules = F.array_sort(F.collect_list(F.concat_ws(":", "rule", "column_name")))  # one entry per declared rule
+    return results.filter("not success").groupBy(*by, "suite").agg(F.slice(rules, 1, most).alias("failed_rules"))
+
+
 # ---------------------------------------------------------------------------
 # Contract row gate
 # ---------------------------------------------------------------------------
@@ -474,14 +498,10 @@ def failure_report(test_results: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _is_number(c: Column) -> Column:
-    return F.trim(c).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
-
-
-def zip_lost_zero(raw: DataFrame) -> Column:
-    z = F.col("zip_code")
-    value = F.when(_is_number(z), F.trim(z).cast("double"))
-    return F.coalesce((value > 0) & (value < 10000), F.lit(False))
+def zip_lost_zero(zip_code: Column | str = "zip_code") -> Column:
+    """Whether a zip has only 1 to 4 digits, so that its leading zeros are gone."""
+    z = F.col(zip_code) if isinstance(zip_code, str) else zip_code
+    return F.coalesce(z.rlike(r"\A[0-9]{1,4}\z") & ~z.rlike(r"\A0+\z"), F.lit(False))
 
 
 def qa_findings(raw: DataFrame, clean_rows: DataFrame, as_of: date = REPORT_DATE) -> DataFrame:
@@ -499,7 +519,7 @@ def qa_findings(raw: DataFrame, clean_rows: DataFrame, as_of: date = REPORT_DATE
     term = parse_iso_date("termination_date")
     per_row = raw.agg(
         F.count(F.lit(1)).alias("_total"),
-        F.count_if(zip_lost_zero(raw)).alias("zip_leading_zero"),
+        F.count_if(zip_lost_zero()).alias("zip_leading_zero"),
         F.count_if((F.col("covered_relation") == "Child") & (age > 26)).alias("child_over_26"),
         F.count_if(is_blank("dob")).alias("missing_dob"),
         F.count_if(is_blank("email")).alias("missing_email"),
@@ -533,7 +553,7 @@ def qa_findings(raw: DataFrame, clean_rows: DataFrame, as_of: date = REPORT_DATE
 
 def zip_lost_zero_by_state(raw: DataFrame) -> DataFrame:
     """Rows whose zip lost its leading zero, counted per state."""
-    return raw.filter(zip_lost_zero(raw)).groupBy("state").agg(
+    return raw.filter(zip_lost_zero()).groupBy("state").agg(
         F.count(F.lit(1)).alias("rows")
     )
 

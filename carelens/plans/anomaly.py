@@ -121,6 +121,11 @@ def member_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return AnomalyRun(_claims(spark, data_dir)).tiers
 
 
+def member_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members by claim count, total paid and risk score, in cells for drawing."""
+    return A.risk_map(member_risk_tiers(spark, data_dir))
+
+
 def flagged_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim lines with any anomaly signal, largest paid first."""
     return AnomalyRun(_claims(spark, data_dir)).flagged

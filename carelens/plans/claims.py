@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.refdata import REPORT_DATE
-from carelens.operators import care_gaps, coverage
+from carelens.operators import care_gaps, coverage, review
 from carelens.operators import claims as ops
 from carelens.operators import eligibility as elig
 from carelens.operators.omop import load_code_seed
@@ -136,3 +136,18 @@ def hcc_recapture_gaps(spark: SparkSession, data_dir: str, as_of: date = REPORT_
         active,
         as_of,
     )
+
+
+def payments_outside_coverage(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Paid claims for days on which the member had no coverage."""
+    return review.payments_outside_coverage(table(spark, data_dir, "medical_claims"), enrollment_spans(spark, data_dir, as_of))
+
+
+def family_tier_audit(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Billed coverage tier of each family against the dependents covered."""
+    return review.family_tier_audit(staged(spark, data_dir, keep=("loaded_at", "subscriber_id", "coverage_tier")), as_of)
+
+
+def diagnosis_tree_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims, members and cost at every level of the diagnosis code hierarchy."""
+    return review.diagnosis_tree_costs(table(spark, data_dir, "medical_claims"))

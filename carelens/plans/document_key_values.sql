@@ -1,7 +1,7 @@
 -- 'Key: value' fields of the first page of each file's earliest delivery; the last repeated key wins.
 WITH d AS (
-  SELECT filename, pages, ROW_NUMBER() OVER (PARTITION BY filename ORDER BY extracted_at) AS k
-  FROM parsed_documents WHERE pages IS NOT NULL
+  SELECT filename, pages, ROW_NUMBER() OVER (PARTITION BY filename ORDER BY extracted_at, pages[1].text) AS k
+  FROM parsed_documents WHERE len(pages) > 0
 ), l AS (
   SELECT filename, string_split(regexp_replace(coalesce(pages[1].text, ''), '^\s+|\s+$', '', 'g'), chr(10)) AS lines
   FROM d WHERE k = 1

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from carelens.operators import documents as docs
 from carelens.plans.common import table
+from carelens.session import run_folder
+from carelens.sources.sinks import write_csv
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +31,10 @@ def document_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eob_structured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed statement table."""
-    return docs.eob_structured(_docs(spark, data_dir))
+    """Typed statement table, also written as CSV with a header."""
+    rows = docs.eob_structured(_docs(spark, data_dir))
+    write_csv(rows, f"{run_folder(spark, 'statements')}/eob_structured")
+    return rows
 
 
 def document_prompt_text(spark: SparkSession, data_dir: str) -> DataFrame:

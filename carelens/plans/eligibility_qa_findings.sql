@@ -1,7 +1,6 @@
 -- Known-defect counts of the raw eligibility rows and the error rate against the clean roster (as_of 2026-03-25).
 WITH r AS (
-  SELECT *, CASE WHEN regexp_matches(trim(zip_code), '^[+-]?[0-9]+(\.[0-9]+)?$')
-                 THEN CAST(trim(zip_code) AS DOUBLE) END AS zip_value,
+  SELECT *, CASE WHEN regexp_matches(zip_code, '^[0-9]{1,4}$') THEN CAST(zip_code AS INTEGER) END AS zip_value,
             CASE WHEN regexp_matches(dob, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
                  THEN CAST(try_strptime(dob, '%Y-%m-%d') AS DATE) END AS d,
             CASE WHEN regexp_matches(termination_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
@@ -23,7 +22,7 @@ WITH r AS (
   WHERE k = 1 AND (termination_date = 'Active' OR term IS NULL OR term >= DATE '2026-03-25')
     AND NOT (dob IS NULL OR dob = '')
 ), counts AS (
-  SELECT 'zip_leading_zero' AS issue, COUNT(*) FILTER (WHERE zip_value > 0 AND zip_value < 10000) AS records FROM r
+  SELECT 'zip_leading_zero' AS issue, COUNT(*) FILTER (WHERE zip_value > 0) AS records FROM r
   UNION ALL SELECT 'duplicate_ids', COUNT(*) FROM ids
   UNION ALL SELECT 'duplicate_rows', coalesce(SUM(n), 0) FROM ids
   UNION ALL SELECT 'child_over_26', COUNT(*) FILTER (WHERE covered_relation = 'Child'

@@ -1,7 +1,7 @@
 -- One typed row per statement from the first page's 'Key: value' fields of its earliest delivery.
 WITH d AS (
-  SELECT filename, extracted_at, pages, ROW_NUMBER() OVER (PARTITION BY filename ORDER BY extracted_at) AS k
-  FROM parsed_documents WHERE pages IS NOT NULL
+  SELECT filename, extracted_at, pages, ROW_NUMBER() OVER (PARTITION BY filename ORDER BY extracted_at, pages[1].text) AS k
+  FROM parsed_documents WHERE len(pages) > 0
 ), l AS (
   SELECT filename, extracted_at,
          string_split(regexp_replace(coalesce(pages[1].text, ''), '^\s+|\s+$', '', 'g'), chr(10)) AS lines

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelens.functions.refdata import ELIGIBILITY_FIELDS, REPORT_DATE
 from carelens.operators import eligibility as elig
 from carelens.operators import questions as q
 from carelens.operators import identity, quality
+from carelens.operators.conditional_tests import CLINICAL_TESTS, count_failures, with_failed_tests
 from carelens.operators.intake import rows_per_file
+from carelens.operators.layout import layout_findings
+from carelens.operators.omop import load_code_seed
 from carelens.operators.privacy import minimise_phi
+from carelens.operators.release import ROLES, release, tag_eligibility
 from carelens.operators.schema import reconcile_to_contract
 from carelens.plans.common import table
+from carelens.session import checkpoint_root, run_folder
+from carelens.sources.sinks import write_csv, write_json, write_table
+from carelens.sources.tables import if_exists
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +40,27 @@ def eligibility_models(raw: DataFrame, as_of: date) -> dict[str, DataFrame]:
 
 
 def eligibility_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demographics and coverage expectation results per rule."""
-    return quality.run_expectations(_raw(spark, data_dir), quality.eligibility_expectations())
+    """Demographics and coverage expectation results per rule; a summary record is written beside them."""
+    out = run_folder(spark, "quality-suite")
+    write_table(quality.run_expectations(_raw(spark, data_dir), quality.eligibility_expectations()), f"{out}/results")
+    results = spark.read.parquet(f"{out}/results")
+    write_json(quality.expectation_summary(results).withColumn("run_at", F.current_timestamp()), f"{out}/summary")
+    return results
+
+
+def eligibility_file_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both expectation suites on every delivered file, one record per file.
+
+    The records are written with their run time, and so are the first failed
+    rules of each file and suite.
+    """
+    out = run_folder(spark, "file-checkpoint")
+    write_table(quality.run_expectations(_raw(spark, data_dir), quality.eligibility_expectations(), ("source_file",)), f"{out}/results")
+    results = spark.read.parquet(f"{out}/results")
+    records = quality.file_checkpoints(results)
+    write_table(records.withColumn("run_at", F.current_timestamp()), f"{out}/records")
+    write_table(quality.first_failed_rules(results, ("source_file",)), f"{out}/failed_rules")
+    return spark.read.parquet(f"{out}/records").select(records.columns)
 
 
 def eligibility_contract_gate(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -54,8 +82,9 @@ def dq_failure_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
 
 
 def eligibility_qa_findings(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Known-defect counts of the raw file and the error rate."""
+    """Known-defect counts of the raw file and the error rate; lost zip zeros per state are written as CSV."""
     raw = _raw(spark, data_dir)
+    write_csv(quality.zip_lost_zero_by_state(raw).coalesce(1), f"{run_folder(spark, 'qa-findings')}/lost_zip_zeros_by_state")
     return quality.qa_findings(raw, elig.clean_roster(raw, as_of), as_of)
 
 
@@ -86,6 +115,60 @@ def eligibility_schema_reconcile(spark: SparkSession, data_dir: str) -> DataFram
     return reconcile_to_contract(_raw(spark, data_dir))
 
 
+def delivery_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivered eligibility file's columns differ from the data contract."""
+    return layout_findings(table(spark, data_dir, "eligibility_deliveries"))
+
+
+def release_secret(spark: SparkSession) -> bytes:
+    """The secret behind released keys: ``carelens.release.secret``, or one kept in the shared folder.
+
+    The setting must hold 32 to 128 hexadecimal digits.  Without it a secret
+    is drawn once and stored, so that later runs give the same keys.
+    """
+    given = spark.conf.get("carelens.release.secret", None)
+    if given:
+        return bytes.fromhex(given)
+    path = f"{checkpoint_root(spark)}/release-secret"
+    stored = if_exists(lambda: spark.read.text(path))
+    if stored is None:
+        spark.createDataFrame([(secrets.token_hex(32),)], "value string").coalesce(1).write.text(path)
+        stored = spark.read.text(path)
+    return bytes.fromhex(stored.first()[0])
+
+
+def member_data_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligibility rows as each role may see them, written as one table per role."""
+    rows, secret = tag_eligibility(_raw(spark, data_dir)), release_secret(spark)
+    out = run_folder(spark, "data-release")
+    for role in ROLES:
+        write_table(release(rows, role, secret), f"{out}/{role.name}")
+    released = spark.read.parquet(*(f"{out}/{role.name}" for role in ROLES))
+    return released.select("role", "source_file", "line_no", *ELIGIBILITY_FIELDS, "loaded_at")
+
+
+def clinical_claims_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests of claims and clinical records; the failing rows of each test are written to a folder of its own."""
+    tables = {name: table(spark, data_dir, name) for name in ("medical_claims", "claim_diagnoses", "encounters", "conditions")}
+    patients = table(spark, data_dir, "patients")
+    deaths = patients.groupBy(F.col("id").alias("patient")).agg(F.max("deathdate").alias("deathdate"))
+    tables["conditions"] = tables["conditions"].join(deaths, "patient", "left")
+    keys = {
+        "providers": table(spark, data_dir, "providers").select("provider_npi"),
+        "diagnoses": load_code_seed(table(spark, data_dir, "code_seed_lines")).select("icd10_code"),
+        "claims": tables["medical_claims"].select("claim_id"),
+        "patients": patients.select("id"),
+    }
+    out = run_folder(spark, "clinical-tests")
+    checked = {}
+    for name, rows in tables.items():
+        tests = [t for t in CLINICAL_TESTS if t.table == name]
+        checked[name] = with_failed_tests(rows, tests, keys)
+        failing = checked[name].filter("size(failed) > 0").withColumn("test", F.explode("failed")).drop("tested", "failed")
+        write_table(failing, f"{out}/{name}", partition_by=["test"])
+    return count_failures(checked, CLINICAL_TESTS)
+
+
 def member_identity_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which person was delivered under which member ids, and which ids several persons share."""
     return identity.member_identity_crosswalk(_raw(spark, data_dir))
