@@ -13,5 +13,5 @@ m AS (
                    AND CAST(e.start AS DATE) BETWEEN idx - 365 AND idx - 1
   UNION ALL SELECT m.c, 'prior_condition', CAST(o.c AS VARCHAR), person_id FROM m JOIN o USING (person_id) WHERE o.c <> m.c AND o.d < idx
 )
-SELECT c AS condition_concept_id, characteristic, value, COUNT(DISTINCT person_id) AS patients, n AS cohort_size, patients * 100.0 / n AS pct
-FROM x JOIN (SELECT c, COUNT(DISTINCT person_id) AS n FROM m GROUP BY c) USING (c) WHERE value IS NOT NULL GROUP BY ALL
+SELECT c AS condition_concept_id, characteristic, value, COUNT(DISTINCT person_id) AS patients, n AS cohort_size, COUNT(DISTINCT person_id) * 100.0 / n AS pct
+FROM x JOIN (SELECT c, COUNT(DISTINCT person_id) AS n FROM m GROUP BY c) USING (c) WHERE value IS NOT NULL GROUP BY c, characteristic, value, n

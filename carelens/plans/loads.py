@@ -1,4 +1,4 @@
-"""Jobs that keep eligibility tables between runs: contract load, file intake, roster history, daily rewrite.
+"""Jobs that keep eligibility tables between runs: contract load, file intake, roster history.
 
 Each job takes the folder of its stored table.  A run writes its output to
 a new folder there and then adds it to the table's log, so a run that fails
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from carelens.functions.refdata import REPORT_DATE
 from carelens.operators import identity, intake, quality
-from carelens.operators.eligibility import STAGED_COLUMNS, stage_members
+from carelens.operators.eligibility import stage_members
 from carelens.plans.common import staged, table
-from carelens.plans.storage import append_log, current_version, publish_version, read_log, read_partitioned, store_partitioned
+from carelens.plans.storage import append_log, current_version, publish_version, read_log
 from carelens.session import run_folder
 from carelens.sources.sinks import write_table
 
@@ -154,19 +154,3 @@ def extend_roster_history(spark: SparkSession, staged_with_load: DataFrame, stor
 def member_roster_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past state of each member, from which load day to which, and what changed."""
     return extend_roster_history(spark, staged(spark, data_dir, keep=("loaded_at",)), run_folder(spark, "roster-history"))
-
-
-def eligibility_lookback_run(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, refreshed: date = date(2026, 3, 1)
-) -> DataFrame:
-    """The stored eligibility table after a full refresh and one daily run.
-
-    The refresh holds what was loaded before ``refreshed``.  The daily run at
-    ``as_of`` replaces the last 90 days of effective dates by current rows.
-    """
-    store = run_folder(spark, "eligibility-store")
-    rows = staged(spark, data_dir, keep=("loaded_at",))
-    current = rows.select(STAGED_COLUMNS)
-    store_partitioned(rows.filter(F.col("loaded_at") < F.lit(refreshed)).select(STAGED_COLUMNS), store, refreshed, full_refresh=True)
-    store_partitioned(current, store, as_of, full_refresh=False)
-    return read_partitioned(spark, store, current.schema)

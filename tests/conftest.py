@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         shuffle_partitions=8,
         extra_conf={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
         },
     )
