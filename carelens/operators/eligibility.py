@@ -326,8 +326,9 @@ def enrollment_chains(
     effective date is after the current row's end date, while the step
     number is below ``max_depth``.  Every reached row counts, so members
     with many rows are counted once per path.  Instead of materialising
-    every path, identical frontier rows are collapsed with a multiplicity,
-    which keeps each level's size bounded by the number of coverage rows.
+    every path, equal rows are collapsed with a multiplicity, and running
+    sums over dates tell how many paths reach a row.  So each level takes
+    time in proportion to the coverage rows.
     """
     rows = staged.select(
         F.col("member_id").alias("mem_id"),
@@ -359,29 +360,23 @@ def enrollment_chains(
     checkpoint_root(staged.sparkSession)
     level = level.checkpoint()
     levels = [level]
-    targets = rows.filter(F.col("effective_date").isNotNull()).drop("source_file", "line_no").alias("m")
+    steps = [f"from_{k}" for k in range(1, max_depth)]
+    known = F.col("mem_id").isNotNull()
+    targets = rows.filter(known & F.col("effective_date").isNotNull()).groupBy("mem_id", "effective_date", "termination_date", "plan_type").agg(F.count("*").alias("n"))
+    targets = targets.withColumn("day", F.unix_date("effective_date"))
+    # what ended before a day: a running sum, so rows of a member never meet in pairs
+    ended_before = Window.partitionBy("mem_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     for _ in range(max_depth - 1):
         if level.isEmpty():
             break
-        e = level.filter(F.col("rn") < max_depth).alias("e")
-        level = (
-            e.join(
-                targets,
-                (F.col("e.mem_id") == F.col("m.mem_id"))
-                & (F.col("m.effective_date") > F.col("e.termination_date")),
-            )
-            .select(
-                F.col("e.mem_id").alias("mem_id"),
-                F.col("m.effective_date").alias("effective_date"),
-                F.col("m.termination_date").alias("termination_date"),
-                F.col("m.plan_type").alias("plan_type"),
-                (F.col("e.rn") + 1).alias("rn"),
-                F.col("e.mult").alias("mult"),
-            )
-            .groupBy(*keys)
-            .agg(F.sum("mult").alias("mult"))
-            .checkpoint()
+        ended = level.filter(known & F.col("termination_date").isNotNull() & (F.col("rn") < max_depth))
+        ended = ended.groupBy("mem_id", F.unix_date("termination_date").alias("day")).agg(
+            *(F.sum(F.when(F.col("rn") == k, F.col("mult"))).alias(step) for k, step in enumerate(steps, 1))
         )
+        dated = targets.unionByName(ended, allowMissingColumns=True)
+        reached = dated.select(*targets.columns, *(F.sum(step).over(ended_before).alias(step) for step in steps)).filter("n is not null")
+        next_steps = F.array(*(F.struct(F.lit(k + 1).alias("rn"), (F.col(step) * F.col("n")).alias("mult")) for k, step in enumerate(steps, 1)))
+        level = reached.select(*keys[:-1], F.inline(next_steps)).filter("mult is not null").checkpoint()
         levels.append(level)
     chain = levels[0]
     for more in levels[1:]:

@@ -418,6 +418,26 @@ def failing_rows(models: dict[str, DataFrame], t: ModelTest, as_of: date = REPOR
     return df.filter(_failing_predicate(t, as_of))
 
 
+def all_failing_rows(models: dict[str, DataFrame], tests: list[ModelTest], as_of: date = REPORT_DATE) -> DataFrame:
+    """What ``failing_rows`` gives for all tests: ``model``, ``column_name``, ``test`` and the ``row`` as JSON.
+
+    Tests that look at single rows share one scan of their model.
+    """
+    def named(t: ModelTest) -> list[Column]:
+        return [F.lit(t.column).alias("column_name"), F.lit(t.test).alias("test")]
+
+    frames = []
+    for model, df in models.items():
+        own = [t for t in tests if t.model == model]
+        grouped = [t for t in own if t.test in ("unique", "relationships", "recency")]
+        frames += [failing_rows(models, t, as_of).select(F.lit(model).alias("model"), *named(t), F.to_json(F.struct("*")).alias("row")) for t in grouped]
+        broken = F.array(*(F.when(_failing_predicate(t, as_of), F.struct(*named(t))) for t in own if t not in grouped))
+        row = F.struct(*df.columns)
+        found = df.select(F.filter(broken, lambda t: t.isNotNull()).alias("tests"), row.alias("row")).filter("size(tests) > 0")
+        frames.append(found.select(F.lit(model).alias("model"), F.to_json("row").alias("row"), F.inline("tests")).select("model", "column_name", "test", "row"))
+    return _union_all(frames)
+
+
 def run_model_tests(
     models: dict[str, DataFrame], tests: list[ModelTest], as_of: date = REPORT_DATE
 ) -> DataFrame:

@@ -7,7 +7,6 @@ a large share of all claims does not pin one task.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,19 +68,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        return "/" + path[len("file:"):].lstrip("/")
-    if "://" in path or ":" in path.split("/", 1)[0]:
-        return None
-    return path
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
-    path = f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    local = local_path(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
-    return path
+    """The path of a new folder under the checkpoint root for one job run; the first table written makes it."""
+    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -21,3 +22,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Write ``df`` as a Parquet table and return its rows, counted while they are written."""
+    counted = Observation("written")
+    write_table(df.observe(counted, F.count(F.lit(1)).alias("rows")), path, mode)
+    return counted.get["rows"]
+
+
+def write_text(spark: SparkSession, text: str, path: str) -> None:
+    """Write a short text as the only file in the folder ``path``, on whatever storage Spark uses."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)

@@ -1,4 +1,4 @@
-"""File intake, keyed upsert, partitioned storage, warehouse export, the
+"""File intake, keyed upsert, warehouse export, the
 SQL guard, and the batch and flow runs."""
 
 import datetime as dt
@@ -7,9 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.operators import eligibility as elig
+from carelens.operators import quality
 from carelens.operators.questions import guarded_readonly_sql, sql_refusal
 from carelens.plans import eligibility as jobs
+from carelens.plans import quality as quality_jobs
 from carelens.plans.common import table
 from carelens.plans.eligibility_runs import run_batch
 from carelens.plans.storage import current_version, upsert_by_key
@@ -122,6 +123,16 @@ def test_batch_run_marks_later_steps_skipped(spark, tmp_path):
     rows = {r.step: r.status for r in run_batch(spark, str(empty), work_dir=str(tmp_path / "w")).collect()}
     assert rows["load"] == "failed"
     assert {rows[s] for s in ["stage", "member_months", "roster", "tests", "report"]} == {"skipped"}
+    kept = {r.step: r.error for r in spark.read.json(str(tmp_path / "w" / "steps")).collect()}
+    assert "eligibility_raw" in kept["load"] and kept["stage"] is None
+
+
+def test_failing_rows_of_all_tests_equal_those_of_each(spark, odd):
+    models = quality_jobs.eligibility_models(table(spark, odd, "eligibility_raw"), dt.date(2026, 3, 25))
+    tests = quality.eligibility_model_tests()
+    every = quality.all_failing_rows(models, tests).groupBy("model", "column_name", "test").count()
+    counts = {(t.model, t.column, t.test): quality.failing_rows(models, t).count() for t in tests}
+    assert {tuple(r)[:3]: r["count"] for r in every.collect()} == {k: n for k, n in counts.items() if n}
 
 
 def test_flow_run_summary_matches_parts(spark, sf001):
