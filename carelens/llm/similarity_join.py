@@ -65,8 +65,16 @@ def frequent_tokens(docs: DataFrame, words: int) -> np.ndarray:
         yield pa.record_batch([pa.array(tokens.view(np.int64)), pa.array(counts)], names=["token", "n"])
 
     counted = docs.select("text").transform(map_batches, run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    rows = counted.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).select("token").toPandas()
-    return rows["token"].to_numpy(np.int64)[::-1].view(np.uint64)
+    counted = written(counted.withColumn("level", F.floor(4 * F.log2("n")).cast("int")), "similarity-token-counts")
+    room, chosen = FREQUENT_TOKENS, F.lit(False)
+    for level, size in counted.groupBy("level").count().orderBy(F.desc("level")).collect():  # at most 4 levels for each bit of a count
+        # Of the last level only a part fits; which one makes no difference to the links found.
+        chosen |= (F.col("level") == level) & (F.pmod("token", F.lit(1000)) < 1000 * room // size)
+        room -= size
+        if room <= 0:
+            break
+    rows = counted.filter(chosen).select("n", "token").toPandas().sort_values(["n", "token"])
+    return rows["token"].to_numpy(np.int64).view(np.uint64)
 
 
 def _prefix(tokens: np.ndarray, length: int, frequent: np.ndarray, ranks: np.ndarray) -> np.ndarray:
