@@ -13,16 +13,27 @@ from carelens.llm.tables import written
 from carelens.sources.tables import read_table
 
 
+def _with_rest(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, so that no name of theirs meets an operator's own."""
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("present"), *(F.col(c) for c in docs.columns if c not in ("doc_id", "text"))).alias("rest"))
+
+
+def _as_before(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that ``_with_rest`` made."""
+    return rows.select(*(F.col(c) if c in ("doc_id", "text") else F.col("rest").getField(c).alias(c) for c in docs.columns))
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects; it learns from four fifths of the labels."""
     model = quality.train(docs, read_table(spark, data_dir, "labels").filter(~held_out()))
-    return quality.score_quality(docs, model).filter("predicted = 1").select(docs.columns)
+    return _as_before(quality.score_quality(_with_rest(docs), model).filter("predicted = 1"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that earlier documents hold, and documents of which nothing is left then."""
-    kept = line_dedup.drop_repeated_lines(docs).filter("n_dropped = 0 or trim(text) <> ''")
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = line_dedup.drop_repeated_lines(_with_rest(docs)).filter("n_dropped = 0 or trim(text) <> ''")
+    lines = _as_before(kept, docs)
+    return lines.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else lines
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
