@@ -59,7 +59,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     longest = open_groups.agg(F.max("size")).first()[0] or 0
     if longest > FIRST_BYTES:
         wanted = open_groups.select("id").distinct()
-        bodies = written(likely_in(texts, "id", wanted).join(wanted, "id"), "exact-dedup-texts")
+        bodies = written(likely_in(texts, "id", open_groups.select("id")).join(wanted, "id"), "exact-dedup-texts")
     at, width = FIRST_BYTES, FIRST_BYTES * GROWTH
     while at < longest:
         digits = bodies.select("id", F.substring("body", at + 1, width).alias("digit"))

@@ -15,8 +15,10 @@ from carelens.session import run_folder
 
 #: Bytes of a batch of rows handed to Python, so that long texts don't add up there.
 BATCH_BYTES = 4 << 20
-#: 64-bit words of the membership bitmap: 65,536 rows to broadcast, whatever the data's size.
-BITMAP_WORDS = 1 << 16
+#: Keys for each 64-bit word of the membership bitmap: about one other key in eight then looks like a member.
+KEYS_PER_WORD = 8
+#: Fewest and most words, each a row to broadcast.  The most take less than 100 MB and stay useful up to 50 million keys.
+FEWEST_WORDS, MOST_WORDS = 1 << 16, 1 << 20
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -68,9 +70,9 @@ def partitions_for(rows: int, rows_per_partition: int) -> int:
     return max(1, math.ceil(rows / rows_per_partition))
 
 
-def _slot(key: Column) -> tuple[Column, Column]:
+def _slot(key: Column, words: int) -> tuple[Column, Column]:
     code = F.xxhash64(key)
-    word = F.pmod(code, F.lit(BITMAP_WORDS)).cast("int")
+    word = F.pmod(code, F.lit(words)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(code, 40), F.lit(64)).cast("int"))
     return word, bit
 
@@ -90,11 +92,14 @@ def unused_names(rows: DataFrame, *names: str) -> list[str]:
 def mark_likely(rows: DataFrame, key: str, wanted: DataFrame, likely: str) -> DataFrame:
     """Add the column ``likely``: false only for rows whose ``key`` does not occur in ``wanted``.
 
-    ``wanted`` becomes a bitmap of fixed size, so wide rows that an exact
-    join would not match anyway need not be shuffled for it.
+    ``wanted`` becomes a bitmap, so wide rows that an exact join would not
+    match anyway need not be shuffled for it.  The bitmap grows with the rows
+    of ``wanted`` up to ``MOST_WORDS``; it should be a written table, because
+    they are counted first.
     """
+    words = min(max(wanted.count() // KEYS_PER_WORD, FEWEST_WORDS), MOST_WORDS)
     slot, mark, marks = unused_names(rows, "slot", "mark", "marks")
-    word, bit = _slot(F.col(key))
+    word, bit = _slot(F.col(key), words)
     bitmap = wanted.select(word.alias(slot), bit.alias(mark)).groupBy(slot).agg(F.bit_or(mark).alias(marks))
     found = F.coalesce(F.col(marks).bitwiseAND(F.col(mark)) != 0, F.lit(False))
     return rows.withColumns({slot: word, mark: bit}).join(F.broadcast(bitmap), slot, "left").select(*rows.columns, found.alias(likely))
@@ -108,8 +113,8 @@ def likely_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
 def without(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
     """Rows of ``rows`` whose ``key`` does not occur in the written table ``unwanted``; null keys stay."""
-    unwanted = unwanted.select(key).distinct()
+    unwanted = unwanted.select(key)
     (likely,) = unused_names(rows, "likely")
     marked = mark_likely(rows, key, unwanted, likely)
-    checked = marked.filter(F.col(likely)).join(unwanted, key, "left_anti").select(*marked.columns)
+    checked = marked.filter(F.col(likely)).join(unwanted.distinct(), key, "left_anti").select(*marked.columns)
     return marked.filter(~F.col(likely)).unionByName(checked).drop(likely)
