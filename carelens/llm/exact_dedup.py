@@ -16,6 +16,8 @@ FIRST_BYTES = 128
 GROWTH = 4
 #: ... but no more than this, so that a split's keys stay small for any length of text.
 MOST_BYTES = 1 << 18
+#: A group with more than this share of all rows is dealt to several tasks; at most 200 groups are that large.
+LARGE_SHARE = 0.005
 
 # A single space already is what a run of white space becomes, so only other runs match.
 _OTHER_SPACE_RUNS = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -53,10 +55,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         ),
         "exact-dedup-heads",
     )
-    open_groups = written(_split(heads.filter("id is not null"), ["size", "digit"]), "exact-dedup-split")
+    open_groups = written(_split(heads.filter("id is not null"), ["size", "digit"], heads.count()), "exact-dedup-split")
     done = [open_groups.filter(F.col("size") <= FIRST_BYTES)]
     open_groups = open_groups.filter(F.col("size") > FIRST_BYTES)
-    longest = open_groups.agg(F.max("size")).first()[0] or 0
+    longest, members = _extent(open_groups)
     if longest > FIRST_BYTES:
         wanted = open_groups.select("id").distinct()
         bodies = written(likely_in(texts, "id", open_groups.select("id")).join(wanted, "id"), "exact-dedup-texts")
@@ -64,12 +66,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     while at < longest:
         digits = bodies.select("id", F.substring("body", at + 1, width).alias("digit"))
         state = open_groups.select("id", "size", "branch").join(digits, "id")
-        open_groups = written(_split(state, ["branch", "digit"]), "exact-dedup-split")
+        open_groups = written(_split(state, ["branch", "digit"], members), "exact-dedup-split")
         at += width
         width = min(width * GROWTH, MOST_BYTES)
         done.append(open_groups.filter(F.col("size") <= at))
         open_groups = open_groups.filter(F.col("size") > at)
-        longest = open_groups.agg(F.max("size")).first()[0] or 0
+        longest, members = _extent(open_groups)
     groups = reduce(DataFrame.unionByName, done).groupBy("id").agg(F.min("branch").alias("branch"), F.max("members").alias("members"))
     keep = F.coalesce("branch", "id")
     return heads.join(groups, "id", "left").select(
@@ -81,13 +83,26 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
-def _split(rows: DataFrame, by: list[str]) -> DataFrame:
+def _extent(open_groups: DataFrame) -> tuple[int, int]:
+    """Bytes of the longest text in open groups, and the number of rows there."""
+    return open_groups.agg(F.coalesce(F.max("size"), F.lit(0)), F.count("*")).first()
+
+
+def _split(rows: DataFrame, by: list[str], total: int) -> DataFrame:
     """Split groups by their next digit; only groups of several documents go on.
 
-    A group's new name is its smallest id.
+    A group's new name is its smallest id.  ``total`` is the number of rows;
+    large groups are told by their share of it, and each of their parts meets
+    its own copy of the group's name.
     """
+    most = max(1, int(total * LARGE_SHARE))
     groups = rows.groupBy(*by).agg(F.min("id").alias("_name"), F.count("*").alias("members")).filter("members > 1")
-    return rows.join(groups, by).select("id", "size", F.col("_name").alias("branch"), "members")
+    groups = groups.withColumn("parts", F.ceil(F.col("members") / most).cast("int"))
+    large = F.broadcast(groups.filter("parts > 1").select(*by, "parts"))
+    part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))).cast("int")
+    dealt = rows.join(large, by, "left").select("id", *sorted({"size", *by}), part.alias("part"))
+    names = groups.select(*by, "_name", "members", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return dealt.join(names, [*by, "part"]).select("id", "size", F.col("_name").alias("branch"), "members")
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
