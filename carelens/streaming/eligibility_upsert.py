@@ -13,6 +13,7 @@ from carelens.functions.refdata import REPORT_DATE
 from carelens.operators import eligibility as elig
 from carelens.operators.quality import contract_gate
 from carelens.sources.tables import ELIGIBILITY_RAW, if_exists
+from carelens.streaming.arrived import arrived_files
 
 ORDER_COLS = ["_file_loaded", "_file", "_has_eff", "_eff", "_line"]
 
@@ -65,14 +66,10 @@ def run_eligibility_upsert(
     out_dir: str,
     checkpoint: str,
     as_of: date = REPORT_DATE,
-    files_per_batch: int = 4,
+    files_per_batch: int | None = 4,
 ) -> None:
     """Process every eligibility file that has arrived in ``source``."""
-    stream = (
-        spark.readStream.schema(ELIGIBILITY_RAW)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    stream = arrived_files(spark, source, ELIGIBILITY_RAW, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(
             lambda df, bid: process_eligibility_batch(df, bid, out_dir, as_of)

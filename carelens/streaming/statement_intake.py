@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators import documents as docs
 from carelens.sources.tables import PARSED_DOCUMENTS, if_exists
+from carelens.streaming.arrived import arrived_files
 
 
 def _stored(spark: SparkSession, path: str, below_batch: int) -> DataFrame | None:
@@ -41,18 +42,14 @@ def run_statement_intake(
     source: str,
     out_dir: str,
     checkpoint: str,
-    files_per_batch: int = 4,
+    files_per_batch: int | None = 4,
 ) -> None:
     """Process every parsed-statement file that has arrived in ``source``.
 
     Runs until the files present at start are consumed, then stops; a later
     call with the same ``checkpoint`` picks up only files that arrived since.
     """
-    stream = (
-        spark.readStream.schema(PARSED_DOCUMENTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    stream = arrived_files(spark, source, PARSED_DOCUMENTS, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: process_statement_batch(df, bid, out_dir))
         .option("checkpointLocation", checkpoint)
