@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.money import sum_cents
@@ -60,23 +60,38 @@ def family_tier_audit(staged: DataFrame, as_of: date) -> DataFrame:
     return families.withColumn("expected_tier", expected).withColumn("tier_ok", F.col("billed_tier") == F.col("expected_tier"))
 
 
+def _new_levels(lines: DataFrame, who: str, count: str) -> DataFrame:
+    """For each code, how many of ``who`` reach its levels from ``start`` on by no code before it.
+
+    In the order of the codes those of one node stand together.  So a claim or
+    member with several codes counts once in a node if each of its codes counts
+    only at the levels that it does not share with the one before.
+    """
+    before = F.lag("code").over(Window.partitionBy(who).orderBy("code"))
+    codes = lines.filter(F.col(who).isNotNull()).select(who, "code").distinct().withColumn("before", before)
+    levels = F.sequence(F.lit(CATEGORY_CHARS), F.length("code"))
+    new = F.filter(levels, lambda n: ~F.left("code", n).eqNullSafe(F.left("before", n)))
+    return codes.groupBy("code", F.array_min(new).alias("start")).agg(F.count("*").alias(count))
+
+
 def diagnosis_tree_costs(claims: DataFrame) -> DataFrame:
     """Claims, members and cost at every level of the diagnosis codes, from the category down.
 
-    Lines are summed per code, claim and member before each of these sums
-    goes to all beginnings of its code.
+    Everything is counted per code before it goes to all beginnings of the
+    code, so what is passed on grows with the codes and not with the claims.
     """
     code = F.upper(F.regexp_replace("primary_diagnosis", r"[\s.]", ""))
-    lines = claims.distinct().withColumn("code", code).filter(F.length("code") >= CATEGORY_CHARS)
-    sums = lines.groupBy("code", "claim_id", "mem_id").agg(sum_cents("paid_amount").alias("paid"))
-    levels = F.explode(F.sequence(F.lit(CATEGORY_CHARS), F.length("code")))
-    each = sums.withColumn("level", levels).withColumn("node", F.left("code", F.col("level")))
-    paid, zero = F.coalesce("paid", F.lit(0)), F.lit(0)
+    lines = claims.withColumn("code", code).filter(F.length("code") >= CATEGORY_CHARS)
+    costs = lines.distinct().groupBy("code").agg(F.coalesce(sum_cents("paid_amount"), F.lit(0)).alias("paid"))
+    parts = costs.withColumn("start", F.lit(CATEGORY_CHARS))
+    for who, count in (("claim_id", "claims"), ("mem_id", "members")):
+        parts = parts.unionByName(_new_levels(lines, who, count), allowMissingColumns=True)
+    each = parts.withColumn("level", F.explode(F.sequence("start", F.length("code")))).withColumn("node", F.left("code", F.col("level")))
+    own = F.when(F.col("code") == F.col("node"), F.col("paid"))
     nodes = each.groupBy("node").agg(
-        F.count_distinct("claim_id").alias("claims"),
-        F.count_distinct("mem_id").alias("members"),
-        F.sum(paid).cast("double").alias("paid"),
-        F.sum(F.when(F.col("code") == F.col("node"), paid).otherwise(zero)).cast("double").alias("own_paid"),
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("claims", "members")),
+        F.sum("paid").cast("double").alias("paid"),
+        F.coalesce(F.sum(own), F.lit(0)).cast("double").alias("own_paid"),
     )
     parent = F.when(F.length("node") > CATEGORY_CHARS, F.left("node", F.length("node") - 1))
     return nodes.select("node", parent.alias("parent"), "claims", "members", "paid", "own_paid")
