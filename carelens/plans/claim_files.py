@@ -9,6 +9,8 @@ from carelens.sources.csv_files import read_fixed_layout
 from carelens.sources.sinks import write_table
 from carelens.sources.tables import MEDICAL_CLAIMS
 
+CLAIMS_PER_TASK = 1_000_000
+
 
 def load_claim_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Load all claim files below ``folder`` into ``out`` and report what each delivery brought.
@@ -34,19 +36,21 @@ def load_claim_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
 def claim_file_report(records: DataFrame) -> DataFrame:
     """The report of ``load_claim_files`` from its table."""
     good = F.col("accepted")
-    by_claim = records.groupBy("delivery", F.when(good, F.col("claim_id")).alias("claim_id"), "accepted").agg(
-        F.count("*").alias("n"),
-        F.min("claim_date").alias("first_claim_date"),
-        F.max("claim_date").alias("last_claim_date"),
-        *(F.sum(F.col(c).cast("decimal(18,2)")).alias(c) for c in ("allowed_amount", "paid_amount")),
+    totals = records.groupBy("delivery").agg(
+        F.count_distinct("source_file").alias("files"),
+        F.count_if(good).alias("rows_loaded"),
+        F.count_if(~good).alias("records_rejected"),
+        F.min(F.when(good, F.col("claim_date"))).alias("first_claim_date"),
+        F.max(F.when(good, F.col("claim_date"))).alias("last_claim_date"),
+        *(F.sum(F.when(good, F.col(c).cast("decimal(18,2)"))).alias(c) for c in ("allowed_amount", "paid_amount")),
     )
-    files = records.groupBy("delivery").agg(F.count_distinct("source_file").alias("files"))
-    totals = by_claim.groupBy("delivery").agg(
-        F.coalesce(F.sum(F.when(good, F.col("n"))), F.lit(0)).alias("rows_loaded"),
-        F.coalesce(F.sum(F.when(~good, F.col("n"))), F.lit(0)).alias("records_rejected"),
-        F.coalesce(F.sum(F.when(good, F.col("n") - 1)), F.lit(0)).alias("repeated_claims"),
-        F.min(F.when(good, F.col("first_claim_date"))).alias("first_claim_date"),
-        F.max(F.when(good, F.col("last_claim_date"))).alias("last_claim_date"),
-        *(F.sum(F.when(good, F.col(c))).cast("decimal(28,2)").alias(c) for c in ("allowed_amount", "paid_amount")),
+    # Nearly every claim id is a group of its own, so ids are dealt out before
+    # they are grouped: a task holds about CLAIMS_PER_TASK of them at any input size.
+    claims = records.filter(good).select("delivery", "claim_id")
+    tasks = claims.count() // CLAIMS_PER_TASK + 1
+    distinct = claims.repartition(tasks, "delivery", "claim_id").distinct().groupBy("delivery").agg(F.count("*").alias("claims"))
+    repeated = F.col("rows_loaded") - F.coalesce("claims", F.lit(0))
+    return totals.join(distinct, "delivery", "left").select(
+        "delivery", "files", "rows_loaded", "records_rejected", repeated.alias("repeated_claims"),
+        "first_claim_date", "last_claim_date", "allowed_amount", "paid_amount",
     )
-    return files.join(totals, "delivery")

@@ -1,7 +1,10 @@
 """Claim files of one layout; all records are made up for the test."""
 
+import re
+
 import pytest
 
+from carelens.plans import claim_files
 from carelens.plans.claim_files import load_claim_files
 from carelens.sources.tables import MEDICAL_CLAIMS
 
@@ -38,3 +41,16 @@ def test_claim_files_of_another_layout_are_refused(spark, tmp_path):
     _deliver(tmp_path / "in", "a.csv", GOOD, header=HEADER.replace("claim_id,mem_id", "mem_id,claim_id"))
     with pytest.raises(Exception, match="(?i)header"):
         load_claim_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+
+def test_claim_ids_are_dealt_out_before_they_are_grouped(spark, monkeypatch, capsys):
+    monkeypatch.setattr(claim_files, "CLAIMS_PER_TASK", 100)
+    columns = ["'march' AS delivery", "'a.csv' AS source_file", "id % 900 AS claim_id", "true AS accepted", "date'2025-03-04' AS claim_date"]
+    records = spark.range(0, 1000, 1, 1).selectExpr(*columns, "1.5D AS allowed_amount", "1D AS paid_amount")
+    report = claim_files.claim_file_report(records)
+    assert [(r.files, r.rows_loaded, r.records_rejected, r.repeated_claims) for r in report.collect()] == [(1, 1000, 0, 100)]
+    capsys.readouterr()
+    report.explain()
+    # a plan lists the first steps last
+    steps = [line for line in capsys.readouterr().out.splitlines() if re.search(r"(keys=\[|hashpartitioning\()[^\])]*claim_id", line)]
+    assert "Exchange" in steps[-1] and ", 11)" in steps[-1]
