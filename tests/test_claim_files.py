@@ -53,4 +53,4 @@ def test_claim_ids_are_dealt_out_before_they_are_grouped(spark, monkeypatch, cap
     report.explain()
     # a plan lists the first steps last
     steps = [line for line in capsys.readouterr().out.splitlines() if re.search(r"(keys=\[|hashpartitioning\()[^\])]*claim_id", line)]
-    assert "Exchange" in steps[-1] and ", 11)" in steps[-1]
+    assert steps and "Exchange" in steps[-1] and ", 11)" in steps[-1]
