op9_personal_data: search each text once and cut it only at matches

Symptom: Finding personal data took 925 CPU seconds per GB of documents (JVM 920, GC 4, Python 0), nearly all of it in regular expressions.
Evidence: Every pattern ran twice over every text, once for the matches and once to cut the text at them, and the address and card patterns looked back at each character before testing whether it is a digit.
Fix: Texts are cut only where a pattern was found, the digit is tested first, and texts without "@" or without digits skip the patterns that need them. The spans found are the same.
Effect: at 0.6 GB of input CPU 945 -> 368 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 47 -> 12 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 6997 -> 1523 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 12.32 GB, longest task 118 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 354 -> 258 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -12,15 +12,18 @@ from carelens.sources.tables import read_table
 
 # Each expression starts only where a run of its characters starts, or where the match
 # before ended, and never gives back characters, so it takes time in proportion to the text.
+# Where a match starts with a digit, the digit is tested before what precedes it: few characters are digits.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
-    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
+    "ip": r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
+    "card": r"[0-9](?<![0-9][\x20-]?[0-9])(?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
 #: Words with a digit, which may be identifiers that no pattern knows.
 UNKNOWN = r"(?<![^\s\p{Z}])[^\s\p{Z}0-9]*+[0-9][^\s\p{Z}]*+"
+#: Quick tests that every text with a match passes, for patterns that take long to search for.
+NEEDED = {"email": "contains(text, '@')", "unknown": "text rlike '[0-9]'"}
 #: Characters before an identifier that nearly always hold its context words; where they don't, its whole line is read.
 NEAR_CHARS = 48
 
@@ -53,12 +56,14 @@ def _occurrences(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
     """Matches with ``start``, ``end`` (in characters), ``value`` and the words before as ``contexts``."""
 
     def found(kind: str, pattern: str) -> Column:
-        gaps = F.transform(F.split("text", pattern, -1), lambda g: F.struct(F.length(g).alias("skip"), _end(g).alias("before")))
-        values = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-        return F.struct(F.lit(kind).alias("kind"), F.arrays_zip(gaps.alias("gap"), values.alias("value")).alias("found"))
-
-    kinds = texts.select("id", F.monotonically_increasing_id().alias("row"), F.explode(F.array(*(found(k, p) for k, p in patterns.items()))).alias("k"))
-    each = kinds.filter(F.size("k.found") > 1).select("id", "row", "k.kind", F.posexplode("k.found").alias("at", "f")).filter("f.value is not null")
+        values = F.when(F.expr(NEEDED.get(kind, "true")), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
+        return F.struct(F.lit(kind).alias("kind"), F.lit(pattern).alias("pattern"), values.alias("values"))
+
+    # Few texts have a match of a kind, and only these are cut at the matches.
+    kinds = texts.select("id", "text", F.explode(F.array(*(found(k, p) for k, p in patterns.items()))).alias("k")).filter(F.size("k.values") > 0)
+    gaps = F.transform(F.split("text", F.col("k.pattern"), -1), lambda g: F.struct(F.length(g).alias("skip"), _end(g).alias("before")))
+    rows = kinds.select("id", F.monotonically_increasing_id().alias("row"), "k.kind", F.arrays_zip(gaps.alias("gap"), F.col("k.values").alias("value")).alias("found"))
+    each = rows.select("id", "row", "kind", F.posexplode("found").alias("at", "f")).filter("f.value is not null")
     order = Window.partitionBy("row", "kind").orderBy("at")
     end = F.sum(F.col("f.gap.skip") + F.length("f.value")).over(order)
     # Two words before a match may themselves be matches, so the text goes back over two of them.

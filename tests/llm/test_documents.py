@@ -13,7 +13,7 @@ from carelens.llm.exact_dedup import exact_duplicates
 from carelens.llm.language_mixture import detect_languages, train as train_languages
 from carelens.llm.line_dedup import drop_repeated_lines
 from carelens.llm.packing import best_fit_decreasing, fewest_bins, pack, token_pieces
-from carelens.llm.personal_data import personal_data
+from carelens.llm.personal_data import known_identifiers, personal_data
 from carelens.llm.quality import score_quality, train as train_quality
 from carelens.llm.similarity_join import drop_near_duplicates, similar_components, sketches
 
@@ -239,6 +239,21 @@ def test_personal_data_spans(spark, no_docs):
     assert personal_data(no_docs).count() == 0
 
 
+def test_texts_are_cut_only_where_a_pattern_was_found(spark, capsys):
+    known_identifiers(spark.createDataFrame([(1, "")], "id long, text string")).explain()
+    searches = [step for step in capsys.readouterr().out.split("+- ") if "regexp_extract_all(" in step]
+    assert len(searches) == 1 and "split(text" not in searches[0]
+
+
+def test_personal_data_of_repeated_and_missing_ids(spark):
+    # Made-up addresses and numbers.
+    rows = [(1, "a@b.c"), (1, "to a@b.c"), (1, None), (None, "a@b.c"), (None, None), (2, ""), (3, "1.2.3.4.5.6.7.8 12.1.1.1"), (4, "7 4111111111111111, 4111111111111111")]
+    got = sorted((r.doc_id or 0, r.n_email, r.n_ip, r.n_card, r.spans) for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(0, 0, 0, 0, "")] * 2 + [(1, 2, 0, 0, "email:0:5,email:3:8")] * 3 + [
+        (2, 0, 0, 0, ""), (3, 0, 3, 0, "ip:0:7,ip:8:15,ip:16:24"), (4, 0, 0, 1, "card:20:36"),
+    ]
+
+
 def test_contexts_of_known_identifiers_reveal_unknown_ones(spark):
     # Made-up phone numbers; the last one has a form that no pattern knows.
     rows = [(i, f"so please call +1 555 010 {1000 + i} today") for i in range(60)] + [(99, "so please call 555-0199x today, room 12b")]
