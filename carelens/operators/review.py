diagnosis_tree_costs: tell copies of a claim line apart by a hash

Symptom: Costs by diagnosis hierarchy shuffled 220 MB for 0.05 GB of claims, over four times what is read.
Evidence: 156 MB of it came from one step, which passed on all 17 columns of every claim line only to count identical copies once.
Fix: Copies are found by claim id, code, amount and a 64-bit hash of the whole line, null positions included. Two other lines of one claim with equal code and amount would be taken for copies with a chance of 1 in 2^64.
Effect: at 1 GB of input CPU 471 -> 544 s, shuffle 2.22 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 202 MB; at 6 GB of input CPU 2025 -> 1914 s, shuffle 13.53 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.84 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 839 -> 570 MB; with hot keys, at 1 GB of input CPU 581 -> 519 s, shuffle 2.17 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 436 -> 202 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.money import sum_cents
 from carelens.functions.text import is_blank
+from carelens.operators.claims import copy_key
 from carelens.operators.eligibility import member_attributes
 
 #: Fewest characters of a diagnosis code's category.
@@ -82,7 +83,8 @@ def diagnosis_tree_costs(claims: DataFrame) -> DataFrame:
     """
     code = F.upper(F.regexp_replace("primary_diagnosis", r"[\s.]", ""))
     lines = claims.withColumn("code", code).filter(F.length("code") >= CATEGORY_CHARS)
-    costs = lines.distinct().groupBy("code").agg(F.coalesce(sum_cents("paid_amount"), F.lit(0)).alias("paid"))
+    once = lines.select("claim_id", "code", "paid_amount", copy_key(claims).alias("copy")).distinct()
+    costs = once.groupBy("code").agg(F.coalesce(sum_cents("paid_amount"), F.lit(0)).alias("paid"))
     parts = costs.withColumn("start", F.lit(CATEGORY_CHARS))
     for who, count in (("claim_id", "claims"), ("mem_id", "members")):
         parts = parts.unionByName(_new_levels(lines, who, count), allowMissingColumns=True)

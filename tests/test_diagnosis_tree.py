@@ -24,3 +24,14 @@ def test_claims_are_not_copied_to_the_levels(spark, capsys):
     tree.explain()
     assert "Expand" not in capsys.readouterr().out
     assert tree.agg(F.sum("own_paid")).first()[0] == sum(range(100))
+
+
+def test_copies_of_a_claim_line_count_once(spark, capsys):
+    """Lines are copies only if all columns agree, nulls and zeros of either sign included; few columns are passed on for that."""
+    line = (1, "A", "E11", 5.0, 0.0, "x", None)
+    claims = [line, line, (1, "A", "E11", 5.0, -0.0, "x", None), (1, "A", "E11", 5.0, 0.0, None, "x"), (1, "A", "E11", 5.0, None, "x", None), (2, None, "E11", None, None, None, None)]
+    tree = diagnosis_tree_costs(spark.createDataFrame(claims, "claim_id long, mem_id string, primary_diagnosis string, paid_amount double, member_copay double, cpt_code string, drg_code string"))
+    assert [tuple(r) for r in tree.collect()] == [("E11", None, 2, 1, 15.0, 15.0)]
+    tree.explain()
+    exchanges = [step for step in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in step]
+    assert exchanges and not any("drg_code" in step for step in exchanges)
